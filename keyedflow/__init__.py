@@ -21,4 +21,12 @@ Subpackages:
   ``(spark, data_dir)`` and returns a DataFrame.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Functions that run in Python workers (pandas UDFs, mapInPandas steps) are
+# shipped with each task by value, so executors need not have keyedflow installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["functions", "sources", "operators", "streaming", "plans"]

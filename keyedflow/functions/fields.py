@@ -21,14 +21,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Whole number: optional sign, then one or more Unicode decimal digits.
-WHOLE_NUMBER_PATTERN = r"^[+-]?\p{Nd}+$"
+WHOLE_CORE = r"[+-]?\p{Nd}+"
+WHOLE_NUMBER_PATTERN = r"\A" + WHOLE_CORE + r"\z"
 
 # Decimal number as Java's Double.parseDouble reads it without suffixes or hex:
 # surrounding control characters and spaces, optional sign, digits with an
 # optional fraction and exponent, or the words NaN and Infinity.
-DECIMAL_NUMBER_PATTERN = (
-    r"^[\x00-\x20]*[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)[\x00-\x20]*$"
-)
+DECIMAL_CORE = r"[\x00-\x20]*[+-]?(?:NaN|Infinity|(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)[\x00-\x20]*"
+DECIMAL_NUMBER_PATTERN = r"\A" + DECIMAL_CORE + r"\z"
 
 
 @lru_cache(maxsize=1)
@@ -72,12 +72,16 @@ def field(fields: Column, index: int) -> Column:
     return F.get(fields, index)
 
 
+def ascii_digits(text: Column | str) -> Column:
+    """``text`` with every Unicode decimal digit replaced by its ASCII digit."""
+    source, target = _digit_translation()
+    return F.translate(_col(text), source, target)
+
+
 def whole_number(text: Column | str) -> Column:
     """Parse an optional sign and Unicode decimal digits into a bigint; null if malformed or outside 64 bits."""
     text = _col(text)
-    source, target = _digit_translation()
-    ascii_text = F.translate(text, source, target)
-    return F.when(text.rlike(WHOLE_NUMBER_PATTERN), ascii_text.try_cast("bigint"))
+    return F.when(text.rlike(WHOLE_NUMBER_PATTERN), ascii_digits(text).try_cast("bigint"))
 
 
 def decimal_number(text: Column | str) -> Column:

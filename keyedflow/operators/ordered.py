@@ -54,8 +54,13 @@ def running_aggregates(
     (maximum over the key's earlier rows only), ``min``, ``last``
     (latest non-null value), ``previous`` (the value of the key's preceding
     row, null for its first row; the only kind that excludes the row itself) or
-    ``concat`` (values so far as text joined by ``separator``). Sums follow
-    Spark's ANSI arithmetic and fail on overflow.
+    ``concat`` (non-null values so far as text joined by ``separator``). Sums
+    follow Spark's ANSI arithmetic and fail on overflow.
+
+    ``concat`` output grows with the square of a key's row count. Each bucket's
+    leading row carries the key's whole text through the end of the bucket, and
+    every row takes its prefix of that text by length, so a row costs one copy
+    rather than rebuilding and joining a list.
     """
     keys = list(keys)
     order_cols = _as_cols(order)
@@ -69,7 +74,9 @@ def running_aggregates(
         if kind == "count":
             values[value_names[name]] = F.lit(1).cast("bigint")
         elif kind == "concat":
-            values[value_names[name]] = (F.col(value) if isinstance(value, str) else value).cast("string")
+            text = (F.col(value) if isinstance(value, str) else value).cast("string")
+            values[value_names[name]] = text
+            values[value_names[name] + "_len"] = (F.length(text) + F.lit(len(separator))).cast("bigint")
         else:
             values[value_names[name]] = F.col(value) if isinstance(value, str) else value
     data = df.withColumns({BUCKET: bucket, VIRTUAL: F.lit(1), **values})
@@ -117,8 +124,14 @@ def running_aggregates(
         elif kind == "previous":
             c = F.lag(v, 1).over(Window.partitionBy(*keys).orderBy(BUCKET))
         else:
-            c = F.array_join(F.collect_list(v).over(w_before), separator)
-            c = F.when(c != F.lit(""), c).when(F.count(v).over(w_before) > 0, c)
+            # Text through the end of this bucket; rows cut their prefix of it.
+            earlier = F.when(
+                F.count(v).over(w_before) > 0, F.array_join(F.collect_list(v).over(w_before), separator)
+            )
+            carry_exprs.append(F.concat_ws(separator, earlier, v).alias(value_names[name]))
+            c = F.coalesce(F.length(earlier) + F.lit(len(separator)), F.lit(0))
+            carry_exprs.append(c.cast("bigint").alias(value_names[name] + "_len"))
+            continue
         carry_exprs.append(c.alias(value_names[name]))
     carry = totals.select(*part, *carry_exprs).withColumn(VIRTUAL, F.lit(0))
 
@@ -142,9 +155,11 @@ def running_aggregates(
         elif kind == "previous":
             outs[name] = F.lag(v, 1).over(w_ordered)
         else:
-            outs[name] = F.array_join(F.collect_list(v).over(w_run), separator)
+            length = F.sum(F.col(value_names[name] + "_len")).over(w_run) - F.lit(len(separator))
+            outs[name] = F.substring(F.first(v).over(w_run), F.lit(1), length.cast("int"))
     result = merged.withColumns(outs).where(F.col(VIRTUAL) == 1)
-    return result.drop(BUCKET, VIRTUAL, *value_names.values())
+    helpers = [c for n in value_names.values() for c in (n, n + "_len")]
+    return result.drop(BUCKET, VIRTUAL, *helpers)
 
 
 def positions(

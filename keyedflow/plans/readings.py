@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from keyedflow.operators import ordered, partitions, ranking
 from keyedflow.operators.buffered import full_groups
 from keyedflow.operators.keyed import keyed_process, new_maximum_step
-from keyedflow.operators.parsing import READING_LAYOUT, parse_lines, write_quarantine
+from keyedflow.operators.parsing import READING_LAYOUT, parse_lines, parse_valid, write_quarantine
 from keyedflow.session import work_dir
 from keyedflow.sources.lines import sequence
 from keyedflow.sources.tables import read_table
@@ -24,6 +24,9 @@ from keyedflow.sources.tables import read_table
 # Width of the line_id spans that split one key's lines across tasks
 # (about four million line ids per span).
 LINE_SPAN = 1 << 22
+# Narrower spans for scans over the whole feed as one lane, so the numbering
+# itself is spread over many tasks (about 65 thousand line ids per span).
+LANE_SPAN = 1 << 16
 
 
 def line_bucket(span: int = LINE_SPAN):
@@ -39,7 +42,7 @@ def parsed_readings(lines: DataFrame) -> DataFrame:
 def valid_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid readings: ``line_id``, ``key``, ``value``."""
     lines = read_table(spark, data_dir, "reading_lines", "line_id", "line")
-    return parsed_readings(lines).where("valid").select("line_id", "key", "value")
+    return parse_valid(lines, READING_LAYOUT).select("line_id", "key", "value")
 
 
 def parse_reading_lines(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
@@ -225,7 +228,7 @@ def even_sequence_replicas(spark: SparkSession, data_dir: str, copies: int = 3)
 
 
 def buffered_group_write(
-    spark: SparkSession, data_dir: str, size: int = 2, out: str | None = None, span: int = LINE_SPAN
+    spark: SparkSession, data_dir: str, size: int = 2, out: str | None = None, span: int = LANE_SPAN
 ) -> DataFrame:
     """Valid readings in one lane, written in groups of exactly ``size``; a last partial group stays buffered."""
     groups = full_groups(valid_readings(spark, data_dir), ["line_id"], line_bucket(span), size)
