@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyedflow.functions.fields import whole_number
-from keyedflow.sources.tables import read_table
+from keyedflow.session import work_dir
+from keyedflow.sources.tables import read_table, stream_table
+from keyedflow.sources.topics import decode_records, kafka_records
+from keyedflow.streaming.lists import FileListClient, deliver_to_lists, read_lists
 
 METER_TOPIC = "meter-feed"
 # Constant list key the delivery job tags every message with.
@@ -44,3 +47,54 @@ def message_retry_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     keyed = msgs.where(F.col("msg_key").isNotNull() & F.col("value").isNotNull())
     counted = keyed.groupBy("topic", "msg_key", "value").agg(F.count(F.lit(1)).alias("copies"))
     return counted.where(F.col("copies") >= 2)
+
+
+ENTRY_SCHEMA = "partition int, offset long, value string"
+
+
+def _deliver(spark: SparkSession, data_dir: str, list_name, folder: str | None, name: str) -> DataFrame:
+    folder = folder or work_dir(spark, name)
+    root = f"{folder}/lists"
+    msgs = stream_table(spark, data_dir, "messages").where(F.col("topic") == METER_TOPIC)
+    tagged = msgs.withColumn("list_name", list_name).where(
+        F.col("list_name").isNotNull() & F.col("value").isNotNull()
+    )
+    deliver_to_lists(
+        tagged, "list_name", "value", ["partition", "offset"], lambda: FileListClient(root),
+        f"{folder}/_checkpoints/lists",
+    )
+    return read_lists(spark, root, ENTRY_SCHEMA, ["partition", "offset"], "value")
+
+
+def message_list_delivery(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Push every meter-feed value onto the head of list 'b', from the earliest offset, restartably.
+
+    Null values are skipped; the result lists each entry with its position
+    from the head of the list.
+    """
+    return _deliver(spark, data_dir, F.lit(DELIVERY_LIST), folder, "list_delivery")
+
+
+def message_lists_by_key(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Push each meter-feed value onto the head of the list named by its message key, restartably."""
+    return _deliver(spark, data_dir, F.col("msg_key"), folder, "lists_by_key")
+
+
+def message_publish(spark: SparkSession, data_dir: str, topic_folder: str | None = None) -> DataFrame:
+    """Publish every reading line as a message keyed by its text before the first comma; return what landed.
+
+    The records take Kafka's sink layout with the line_id as a header. With
+    no broker to reach, they are written to a topic folder (a failed write
+    fails the job) and read back; ``keyedflow.sources.topics.publish`` sends
+    the same records to a broker with acknowledgement from all replicas.
+    """
+    lines = read_table(spark, data_dir, "reading_lines", "line_id", "line")
+    records = kafka_records(
+        lines, F.substring_index(F.col("line"), ",", 1), F.col("line"), {"line_id": F.col("line_id")}
+    )
+    target = topic_folder or work_dir(spark, "reading_topic")
+    records.write.mode("errorifexists").parquet(target)
+    landed = decode_records(spark.read.parquet(target))
+    return landed.select(
+        F.col("headers")["line_id"].cast("bigint").alias("line_id"), "msg_key", "value"
+    )
