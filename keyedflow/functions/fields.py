@@ -88,3 +88,28 @@ def decimal_number(text: Column | str) -> Column:
     """Parse a decimal number (sign, fraction, exponent, NaN, Infinity; outer spaces allowed) into a double."""
     text = _col(text)
     return F.when(text.rlike(DECIMAL_NUMBER_PATTERN), F.trim(text).try_cast("double"))
+
+
+# The same rules in DuckDB SQL, for the reference statements the jobs are tested against.
+
+def split_sql(column: str) -> str:
+    """DuckDB expression splitting ``column`` on commas with the trailing-empty-field rule."""
+    return (
+        f"(CASE WHEN {column} = '' THEN [''] WHEN rtrim({column}, ',') = '' THEN []::VARCHAR[] "
+        f"ELSE string_split(rtrim({column}, ','), ',') END)"
+    )
+
+
+def whole_number_sql(text: str) -> str:
+    """DuckDB expression parsing a whole number like ``whole_number``; null when malformed."""
+    source, target = _digit_translation()
+    return (
+        f"(CASE WHEN regexp_full_match({text}, '[+-]?\\p{{Nd}}+') "
+        f"THEN TRY_CAST(translate({text}, '{source}', '{target}') AS BIGINT) END)"
+    )
+
+
+def decimal_number_sql(text: str) -> str:
+    """DuckDB expression parsing a decimal number like ``decimal_number``; null when malformed."""
+    pattern = DECIMAL_CORE
+    return f"(CASE WHEN regexp_full_match({text}, '{pattern}') THEN TRY_CAST(trim({text}) AS DOUBLE) END)"

@@ -64,3 +64,36 @@ def event_click_purchase_pairing(spark: SparkSession, data_dir: str, span: int =
         F.col("right_record.event_id").alias("purchase_event_id"),
         F.col("right_record.value").alias("purchase_value"),
     )
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+
+_AMOUNTS = """amounts AS (SELECT *, CAST(round(value * 100) AS BIGINT) AS amount FROM events
+                          WHERE user_id IS NOT NULL AND value IS NOT NULL)"""
+
+EVENT_WINDOW_AVG_SQL = f"""WITH {_AMOUNTS},
+numbered AS (SELECT *, row_number() OVER (PARTITION BY user_id
+             ORDER BY event_id, ts, event_type, props, value NULLS FIRST) AS rn FROM amounts)
+SELECT user_id, CAST((rn - 1) // 3 + 1 AS BIGINT) AS window_no,
+       CAST(sum(amount) // 3 AS DOUBLE) AS avg_truncated, CAST(sum(amount) AS DOUBLE) / 3 AS avg_exact
+FROM numbered GROUP BY user_id, (rn - 1) // 3 HAVING count(*) = 3"""
+
+EVENT_RUNNING_SUM_SQL = f"""WITH {_AMOUNTS}
+SELECT user_id, event_id, CAST(sum(amount) OVER (PARTITION BY user_id
+       ORDER BY event_id, ts, event_type, props, value NULLS FIRST ROWS UNBOUNDED PRECEDING) AS BIGINT) AS total
+FROM amounts"""
+
+EVENT_CLICK_PURCHASE_PAIRING_SQL = """WITH sides AS (
+  SELECT user_id, event_id, value, event_type AS side,
+         row_number() OVER (PARTITION BY user_id ORDER BY event_id, ts, event_type, value, props NULLS FIRST) AS pos
+  FROM events WHERE user_id IS NOT NULL AND event_type IN ('click', 'purchase')),
+runs AS (SELECT *, max(CASE WHEN prev IS NULL OR prev = side THEN pos END)
+                   OVER (PARTITION BY user_id ORDER BY pos ROWS UNBOUNDED PRECEDING) AS run_start
+         FROM (SELECT *, lag(side) OVER (PARTITION BY user_id ORDER BY pos) AS prev FROM sides))
+SELECT a.user_id,
+       CASE WHEN a.side = 'click' THEN a.event_id ELSE b.event_id END AS click_event_id,
+       CASE WHEN a.side = 'click' THEN a.value ELSE b.value END AS click_value,
+       CASE WHEN a.side = 'click' THEN b.event_id ELSE a.event_id END AS purchase_event_id,
+       CASE WHEN a.side = 'click' THEN b.value ELSE a.value END AS purchase_value
+FROM runs a JOIN runs b ON a.user_id = b.user_id AND b.pos = a.pos - 1
+WHERE (a.pos - a.run_start) % 2 = 1"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyedflow.functions.fields import split_sql
 from keyedflow.operators import control
 from keyedflow.operators.joins import checked_broadcast
 from keyedflow.sources.tables import read_table
@@ -52,3 +53,35 @@ def keyword_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         "control_line_id", "keyword",
         F.coalesce("seen", F.lit(0)).alias("seen"), F.coalesce("kept", F.lit(0)).alias("kept"),
     )
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+
+PARSE_KEYWORD_LINES_SQL = f"""SELECT line_id, arrived_at,
+       CASE WHEN len(fs) >= 2 THEN fs[1] END AS name, CASE WHEN len(fs) >= 2 THEN fs[2] END AS keyword,
+       len(fs) >= 2 AS valid
+FROM (SELECT line_id, arrived_at, {split_sql('line')} AS fs FROM keyword_lines)"""
+
+_COUNTED = f"""counted AS (SELECT line_id AS control_line_id, arrived_at, keyword FROM ({PARSE_KEYWORD_LINES_SQL})
+                          WHERE valid AND name = 'key')"""
+
+KEYWORD_VALIDITY_RANGES_SQL = f"""WITH {_COUNTED}
+SELECT control_line_id, keyword, arrived_at AS valid_from,
+       lead(arrived_at) OVER (ORDER BY arrived_at, control_line_id) AS valid_to FROM counted"""
+
+_IN_FORCE = f"""{_COUNTED},
+tagged AS (
+  SELECT t.line_id, t.line,
+         arg_max(c.control_line_id, (c.arrived_at, c.control_line_id)) AS control_line_id,
+         arg_max(c.keyword, (c.arrived_at, c.control_line_id)) AS keyword
+  FROM text_lines t LEFT JOIN counted c ON c.arrived_at <= t.arrived_at
+  GROUP BY t.line_id, t.line)"""
+
+KEYWORD_FILTER_SQL = f"""WITH {_IN_FORCE}
+SELECT line_id, line, keyword FROM tagged WHERE keyword IS NOT NULL AND contains(line, keyword)"""
+
+KEYWORD_MATCH_COUNTS_SQL = f"""WITH {_IN_FORCE},
+counts AS (SELECT control_line_id, count(*) AS seen, count(*) FILTER (WHERE contains(line, keyword)) AS kept
+           FROM tagged WHERE control_line_id IS NOT NULL GROUP BY control_line_id)
+SELECT c.control_line_id, c.keyword, coalesce(n.seen, 0) AS seen, coalesce(n.kept, 0) AS kept
+FROM counted c LEFT JOIN counts n ON c.control_line_id = n.control_line_id"""

@@ -81,3 +81,36 @@ def members_per_age(spark: SparkSession, data_dir: str) -> DataFrame:
     members = _members(spark, data_dir).distinct()
     aged = lookup(members, age_table(spark, data_dir).select("name", "age"), "name")
     return aged.groupBy("age").agg(F.count(F.lit(1)).alias("members"))
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+
+MEMBER_CITY_INNER_JOIN_SQL = """SELECT m.member_id, m.name, c.city
+FROM members m JOIN member_cities c ON m.member_id = c.member_id"""
+
+MEMBER_CITY_LEFT_JOIN_SQL = """SELECT m.member_id, m.name,
+       CASE WHEN c.member_id IS NULL THEN 'NULL' ELSE c.city END AS city
+FROM members m LEFT JOIN member_cities c ON m.member_id = c.member_id"""
+
+MEMBER_CITY_RIGHT_JOIN_SQL = """SELECT c.member_id, c.city,
+       CASE WHEN m.member_id IS NULL THEN 'NULL' ELSE m.name END AS name
+FROM members m RIGHT JOIN member_cities c ON m.member_id = c.member_id"""
+
+_LATEST_AGES = """latest AS (SELECT name, age, entry_id FROM (
+                     SELECT *, row_number() OVER (PARTITION BY name ORDER BY entry_id DESC) AS rn FROM age_entries)
+                   WHERE rn = 1)"""
+
+AGE_LOOKUP_SQL = f"""WITH {_LATEST_AGES}
+SELECT m.member_id, coalesce(m.name, 'null') || ',' || coalesce(CAST(l.age AS VARCHAR), 'null') AS text
+FROM members m LEFT JOIN latest l ON m.name IS NOT DISTINCT FROM l.name"""
+
+AGE_LOOKUP_UPSERT_SQL = f"""WITH {_LATEST_AGES}
+SELECT name, entry_id, age FROM latest WHERE name IS NOT NULL"""
+
+MEMBERS_PER_CITY_SQL = """SELECT c.city, count(DISTINCT m.member_id) AS members
+FROM members m JOIN member_cities c ON m.member_id = c.member_id GROUP BY c.city"""
+
+MEMBERS_PER_AGE_SQL = f"""WITH {_LATEST_AGES},
+pairs AS (SELECT DISTINCT member_id, name FROM members)
+SELECT l.age, count(*) AS members
+FROM pairs p LEFT JOIN latest l ON p.name IS NOT DISTINCT FROM l.name GROUP BY l.age"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyedflow.functions.fields import whole_number
+from keyedflow.functions.fields import whole_number, whole_number_sql
 from keyedflow.session import work_dir
 from keyedflow.sources.tables import read_table, stream_table
 from keyedflow.sources.topics import decode_records, kafka_records
@@ -98,3 +98,22 @@ def message_publish(spark: SparkSession, data_dir: str, topic_folder: str | None
     return landed.select(
         F.col("headers")["line_id"].cast("bigint").alias("line_id"), "msg_key", "value"
     )
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+
+READ_MESSAGE_TOPIC_SQL = "SELECT partition, \"offset\", value FROM messages WHERE topic = 'meter-feed'"
+
+EVEN_COUNTER_MESSAGES_SQL = f"""SELECT partition, "offset", 'b' AS tag, number FROM (
+  SELECT partition, "offset", {whole_number_sql('value')} AS number FROM messages WHERE topic = 'meter-feed')
+WHERE number IS NOT NULL AND number % 2 = 0"""
+
+MESSAGE_COUNTS_BY_KEY_SQL = """SELECT topic, msg_key, count(*) AS messages,
+       count(*) FILTER (WHERE value IS NULL) AS null_values, count(DISTINCT value) AS distinct_values,
+       min(produced_at) AS first_produced_at, max(produced_at) AS last_produced_at
+FROM messages GROUP BY topic, msg_key"""
+
+MESSAGE_RETRY_DUPLICATES_SQL = """SELECT topic, msg_key, value, count(*) AS copies FROM messages
+WHERE msg_key IS NOT NULL AND value IS NOT NULL GROUP BY topic, msg_key, value HAVING count(*) >= 2"""
+
+MESSAGE_PUBLISH_SQL = """SELECT line_id, split_part(line, ',', 1) AS msg_key, line AS value FROM reading_lines"""

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyedflow.functions.fields import split_sql, whole_number_sql
 from keyedflow.operators import ordered, partitions, ranking
 from keyedflow.operators.buffered import full_groups
 from keyedflow.operators.keyed import keyed_process, new_maximum_step
@@ -242,3 +243,87 @@ def buffered_group_write(
     result.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# what the jobs above return; the tests compare each job with its statement.
+
+_PARSED_READINGS = f"""
+parsed AS (
+  SELECT line_id, line, fs,
+         CASE WHEN len(fs) >= 2 THEN {whole_number_sql('fs[1]')} END AS k,
+         CASE WHEN len(fs) >= 2 THEN {whole_number_sql('fs[2]')} END AS v
+  FROM (SELECT line_id, line, {split_sql('line')} AS fs FROM reading_lines)
+),
+valid AS (SELECT line_id, k AS key, v AS value FROM parsed WHERE k IS NOT NULL AND v IS NOT NULL)"""
+
+PARSE_READING_LINES_SQL = f"""WITH {_PARSED_READINGS}
+SELECT line_id,
+       CASE WHEN k IS NOT NULL AND v IS NOT NULL THEN k END AS key,
+       CASE WHEN k IS NOT NULL AND v IS NOT NULL THEN v END AS value,
+       (k IS NOT NULL AND v IS NOT NULL) AS valid
+FROM parsed"""
+
+READING_WINDOW_AVG_TRUNCATED_SQL = f"""WITH {_PARSED_READINGS},
+numbered AS (SELECT *, row_number() OVER (PARTITION BY key ORDER BY line_id) AS rn FROM valid)
+SELECT key, max(line_id) AS line_id, CAST(sum(value) // 3 AS DOUBLE) AS avg
+FROM numbered GROUP BY key, (rn - 1) // 3 HAVING count(*) = 3"""
+
+READING_WINDOW_AVG_EXACT_SQL = f"""WITH {_PARSED_READINGS},
+numbered AS (SELECT *, row_number() OVER (PARTITION BY key ORDER BY line_id) AS rn FROM valid)
+SELECT key, max(line_id) AS line_id, CAST(sum(value) AS DOUBLE) / 3 AS avg
+FROM numbered GROUP BY key, (rn - 1) // 3 HAVING count(*) = 3"""
+
+READING_RUNNING_SUM_SQL = f"""WITH {_PARSED_READINGS}
+SELECT line_id, key,
+       CAST(sum(value) OVER (PARTITION BY key ORDER BY line_id ROWS UNBOUNDED PRECEDING) AS BIGINT) AS total
+FROM valid"""
+
+READING_RUNNING_CONCAT_SQL = f"""WITH {_PARSED_READINGS}
+SELECT line_id, key,
+       'have :' || string_agg(CAST(value AS VARCHAR), ' and ')
+           OVER (PARTITION BY key ORDER BY line_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS text
+FROM valid"""
+
+READING_RUNNING_MAX_SQL = f"""WITH {_PARSED_READINGS},
+m AS (SELECT *, max(value) OVER (PARTITION BY key ORDER BY line_id
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before FROM valid)
+SELECT line_id, key, value FROM m WHERE before IS NULL OR value > before"""
+
+READING_KEY_SUMS_SQL = f"""WITH {_PARSED_READINGS}
+SELECT key, CAST(sum(value) AS BIGINT) AS total FROM valid GROUP BY key"""
+
+READING_KEY_STATS_SQL = f"""WITH {_PARSED_READINGS}
+SELECT key, count(*) AS lines, CAST(sum(value) AS BIGINT) AS total, min(value) AS min_value,
+       max(value) AS max_value, min(line_id) AS first_line_id, max(line_id) AS last_line_id
+FROM valid GROUP BY key"""
+
+READING_HOT_KEYS_SQL = f"""WITH {_PARSED_READINGS},
+counts AS (SELECT key, count(*) AS lines FROM valid GROUP BY key),
+ranked AS (SELECT *, row_number() OVER (ORDER BY lines DESC, key) AS rank,
+                  lines / (SELECT CAST(sum(lines) AS DOUBLE) FROM counts) AS share FROM counts)
+SELECT CAST(rank AS INTEGER) AS rank, key, lines, share FROM ranked WHERE rank <= 10"""
+
+READING_LATE_LINES_SQL = """SELECT line_id, line, (epoch_us(arrived_at) - epoch_us(sent_at)) / 1e6 AS lag_seconds
+FROM reading_lines
+WHERE sent_at IS NOT NULL AND epoch_us(arrived_at) - epoch_us(sent_at) > 60000000"""
+
+READING_FIRST_N_SQL = f"""WITH {_PARSED_READINGS}
+SELECT line_id, key, value FROM valid ORDER BY line_id LIMIT 3"""
+
+READING_GROUP_FIRST_N_SQL = f"""WITH {_PARSED_READINGS},
+r AS (SELECT *, row_number() OVER (PARTITION BY key ORDER BY line_id) AS rank FROM valid)
+SELECT line_id, key, value, CAST(rank AS INTEGER) AS rank FROM r WHERE rank <= 2"""
+
+READING_GROUP_TOP_N_SQL = f"""WITH {_PARSED_READINGS},
+r AS (SELECT *, row_number() OVER (PARTITION BY key ORDER BY value, line_id) AS rank FROM valid)
+SELECT line_id, key, value, CAST(rank AS INTEGER) AS rank FROM r WHERE rank <= 2"""
+
+EVEN_SEQUENCE_REPLICAS_SQL = """SELECT CAST(2 * i AS BIGINT) AS value, CAST(r AS INTEGER) AS replica
+FROM range(1, (SELECT count(*) FROM reading_lines) + 1) AS t(i), range(3) AS s(r)"""
+
+BUFFERED_GROUP_WRITE_SQL = f"""WITH {_PARSED_READINGS},
+numbered AS (SELECT *, row_number() OVER (ORDER BY line_id) AS rn FROM valid)
+SELECT CAST((rn - 1) // 2 + 1 AS BIGINT) AS group_no,
+       list(line_id ORDER BY rn) AS line_ids, list(key ORDER BY rn) AS keys, list(value ORDER BY rn) AS "values"
+FROM numbered GROUP BY (rn - 1) // 2 HAVING count(*) = 2"""

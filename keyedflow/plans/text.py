@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyedflow.functions.fields import split_sql
 from keyedflow.operators import ranking, text
 from keyedflow.session import work_dir
 from keyedflow.sources.lines import RECORD_SEPARATOR, write_lines
@@ -79,3 +80,27 @@ def counted_text_write(spark: SparkSession, data_dir: str, out: str | None = Non
     target = out or work_dir(spark, "text_lines_copy")
     written = write_lines(_lines(spark, data_dir), "line", target, separator=RECORD_SEPARATOR)
     return spark.range(1).select(F.lit(written).cast("bigint").alias("lines_written"))
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+
+_TOKENS = f"SELECT line_id, unnest({split_sql('line')}) AS word FROM text_lines"
+
+WORD_COUNT_SQL = f"SELECT word, count(*) AS count FROM ({_TOKENS}) GROUP BY word"
+
+DISTINCT_TOKENS_SQL = f"SELECT DISTINCT word FROM ({_TOKENS})"
+
+LINE_TOKENS_SQL = f"""SELECT line_id, CAST(generate_subscripts(fs, 1) AS INTEGER) AS position, unnest(fs) AS word
+FROM (SELECT line_id, {split_sql('line')} AS fs FROM text_lines)"""
+
+WORD_COUNT_TOP_N_SQL = f"""SELECT CAST(rank AS INTEGER) AS rank, word, count FROM (
+  SELECT word, count, row_number() OVER (ORDER BY count DESC, word) AS rank
+  FROM ({WORD_COUNT_SQL})) WHERE rank <= 20"""
+
+DOCUMENT_WORD_COUNT_SQL = f"""SELECT word, count(*) AS count
+FROM (SELECT unnest({split_sql('text')}) AS word FROM documents WHERE text IS NOT NULL) GROUP BY word"""
+
+DISTINCT_TEXT_LINES_SQL = """SELECT line, min(line_id) AS first_line_id, count(*) AS copies
+FROM text_lines GROUP BY line"""
+
+COUNTED_TEXT_WRITE_SQL = "SELECT count(*) AS lines_written FROM text_lines"
