@@ -67,7 +67,113 @@ def running_aggregates(
     for kind, _ in aggs.values():
         if kind not in _KINDS:
             raise ValueError(f"unknown running aggregate kind {kind!r}")
+    if all(kind != "concat" for kind, _ in aggs.values()):
+        return _running_with_carry_join(df, keys, order_cols, bucket, aggs)
+    return _running_with_leading_rows(df, keys, order_cols, bucket, aggs, separator)
 
+
+def _value_column(value: Column | str | None) -> Column:
+    return F.col(value) if isinstance(value, str) else value
+
+
+def _running_with_carry_join(
+    df: DataFrame,
+    keys: list[str],
+    order_cols: list[Column],
+    bucket: Column,
+    aggs: Mapping[str, tuple[str, Column | str | None]],
+) -> DataFrame:
+    """Running aggregates with one scan and one shuffle of the input.
+
+    The input is hash-placed by ``(key, bucket)`` once. That placement feeds
+    both the per-bucket totals (an aggregate that needs no further shuffle)
+    and the windows computing each row's aggregate within its bucket. The
+    small table of carries is joined back on ``(key, bucket)`` and combined.
+    """
+    value_names = {name: f"_kf_v_{i}" for i, name in enumerate(aggs)}
+    values = {
+        value_names[name]: (F.lit(1).cast("bigint") if kind == "count" else _value_column(value))
+        for name, (kind, value) in aggs.items()
+    }
+    part = keys + [BUCKET]
+    placed = df.withColumns({BUCKET: bucket, **values}).repartition(*part)
+
+    order_struct = F.struct(*order_cols)
+    totals_exprs = []
+    for name, (kind, _) in aggs.items():
+        v = F.col(value_names[name])
+        total = {
+            "count": lambda: F.sum(v),
+            "sum": lambda: F.sum(v),
+            "max": lambda: F.max(v),
+            "max_before": lambda: F.max(v),
+            "min": lambda: F.min(v),
+            "last": lambda: F.max_by(v, F.when(v.isNotNull(), order_struct)),
+            "previous": lambda: F.max_by(v, order_struct),
+        }[kind]()
+        totals_exprs.append(total.alias(value_names[name]))
+    totals = placed.groupBy(*part).agg(*totals_exprs)
+
+    w_before = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    carry_cols = []
+    for name, (kind, _) in aggs.items():
+        v = F.col(value_names[name])
+        c = {
+            "count": lambda: F.sum(v).over(w_before),
+            "sum": lambda: F.sum(v).over(w_before),
+            "max": lambda: F.max(v).over(w_before),
+            "max_before": lambda: F.max(v).over(w_before),
+            "min": lambda: F.min(v).over(w_before),
+            "last": lambda: F.last(v, ignorenulls=True).over(w_before),
+            "previous": lambda: F.lag(v, 1).over(Window.partitionBy(*keys).orderBy(BUCKET)),
+        }[kind]()
+        carry_cols.append(c.alias(f"_kf_c_{value_names[name]}"))
+    carry = totals.select(*part, *carry_cols)
+
+    w_local = Window.partitionBy(*part).orderBy(*order_cols)
+    w_upto = w_local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    locals_ = {"_kf_first": F.row_number().over(w_local) == 1}
+    for name, (kind, _) in aggs.items():
+        v = F.col(value_names[name])
+        locals_[f"_kf_l_{value_names[name]}"] = {
+            "count": lambda: F.sum(v).over(w_upto),
+            "sum": lambda: F.sum(v).over(w_upto),
+            "max": lambda: F.max(v).over(w_upto),
+            "max_before": lambda: F.max(v).over(w_local.rowsBetween(Window.unboundedPreceding, -1)),
+            "min": lambda: F.min(v).over(w_upto),
+            "last": lambda: F.last(v, ignorenulls=True).over(w_upto),
+            "previous": lambda: F.lag(v, 1).over(w_local),
+        }[kind]()
+    local = placed.withColumns(locals_)
+
+    joined = local.join(carry, part, "left")
+    outs = {}
+    for name, (kind, _) in aggs.items():
+        lo = F.col(f"_kf_l_{value_names[name]}")
+        ca = F.col(f"_kf_c_{value_names[name]}")
+        outs[name] = {
+            "count": lambda: lo + F.coalesce(ca, F.lit(0)),
+            "sum": lambda: F.when(ca.isNull(), lo).otherwise(lo + ca),
+            "max": lambda: F.greatest(lo, ca),
+            "max_before": lambda: F.greatest(lo, ca),
+            "min": lambda: F.least(lo, ca),
+            "last": lambda: F.coalesce(lo, ca),
+            "previous": lambda: F.when(F.col("_kf_first"), ca).otherwise(lo),
+        }[kind]()
+    helpers = [BUCKET, "_kf_first", *value_names.values()]
+    helpers += [f"_kf_l_{n}" for n in value_names.values()] + [f"_kf_c_{n}" for n in value_names.values()]
+    return joined.withColumns(outs).drop(*helpers)
+
+
+def _running_with_leading_rows(
+    df: DataFrame,
+    keys: list[str],
+    order_cols: list[Column],
+    bucket: Column,
+    aggs: Mapping[str, tuple[str, Column | str | None]],
+    separator: str,
+) -> DataFrame:
+    """Running aggregates where each bucket's carry enters its window as one leading virtual row."""
     value_names = {name: f"_kf_v_{i}" for i, name in enumerate(aggs)}
     values = {}
     for name, (kind, value) in aggs.items():
