@@ -2,10 +2,9 @@
 
 from keyedflow.functions.fields import (
     decimal_number,
-    field,
     split_fields,
     whole_number,
 )
 from keyedflow.functions.render import java_double_text
 
-__all__ = ["decimal_number", "field", "java_double_text", "split_fields", "whole_number"]
+__all__ = ["decimal_number", "java_double_text", "split_fields", "whole_number"]

@@ -67,11 +67,6 @@ def _quote(sep: str) -> str:
     return "".join("\\" + c if c in special else c for c in sep)
 
 
-def field(fields: Column, index: int) -> Column:
-    """Field ``index`` (0-based) of a split line, or null when the line is shorter."""
-    return F.get(fields, index)
-
-
 def ascii_digits(text: Column | str) -> Column:
     """``text`` with every Unicode decimal digit replaced by its ASCII digit."""
     source, target = _digit_translation()
