@@ -49,7 +49,7 @@ def message_retry_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.where(F.col("copies") >= 2)
 
 
-ENTRY_SCHEMA = "partition int, offset long, value string"
+ENTRY_SCHEMA = "list_name string, partition int, offset long, value string"
 
 
 def _deliver(spark: SparkSession, data_dir: str, list_name, folder: str | None, name: str) -> DataFrame:

@@ -28,6 +28,9 @@ LINE_SPAN = 1 << 22
 # Narrower spans for scans over the whole feed as one lane, so the numbering
 # itself is spread over many tasks (about 65 thousand line ids per span).
 LANE_SPAN = 1 << 16
+# Spans for the running text, whose rows copy their span's text: narrow spans
+# keep that copy close to the (quadratic) output itself.
+TEXT_SPAN = 1 << 14
 
 
 def line_bucket(span: int = LINE_SPAN):
@@ -88,7 +91,7 @@ def reading_running_sum(spark: SparkSession, data_dir: str, span: int = LINE_SPA
     return running.select("line_id", "key", "total")
 
 
-def reading_running_concat(spark: SparkSession, data_dir: str, span: int = LINE_SPAN) -> DataFrame:
+def reading_running_concat(spark: SparkSession, data_dir: str, span: int = TEXT_SPAN) -> DataFrame:
     """For every valid reading, 'have :' and all values of its key so far joined by ' and '."""
     running = ordered.running_aggregates(
         valid_readings(spark, data_dir), ["key"], ["line_id"], line_bucket(span),

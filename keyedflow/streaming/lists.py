@@ -2,25 +2,24 @@
 
 A list service (a Redis-style ``LPUSH``) is reached through a client made on
 each executor task by ``client_factory``. Each micro-batch is placed by
-``(list, source partition)`` and sorted by the order columns, so one task
-pushes one list's values of one source partition in order, through one
-connection. Before pushing, the task asks the client whether its marker
-``(list, query id, batch id, task partition)`` was already applied; the client
-stores the marker together with the pushes, so a replayed micro-batch pushes
-nothing twice. Placement is a deterministic hash, so a replay of the same
-batch produces the same tasks and markers.
+``(list, source partition)`` and sorted by list and order columns, so a
+list's values of one source partition are pushed in order by one task through
+one connection. Before pushing, the task asks the client whether its marker
+``(query id, batch id, task partition)`` was already applied; the client
+applies all of the task's pushes together with the marker in one transaction,
+so a replayed micro-batch pushes nothing twice. Placement is a deterministic
+hash, so a replay of the same batch produces the same tasks and markers.
 
 ``FileListClient`` keeps lists as files in a shared folder: each applied
-marker is one file holding that task's values in push order, written
-atomically by rename. It stands in for a list service where none is reachable,
-and ``read_lists`` turns such a folder back into list entries with positions.
+marker is one file holding that task's pushes in order, written atomically by
+rename. It stands in for a list service where none is reachable, and
+``read_lists`` turns such a folder back into list entries with positions.
 """
 
 from __future__ import annotations
 
 import json
 import os
-import urllib.parse
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from typing import Protocol
@@ -34,29 +33,29 @@ from keyedflow.operators.ordered import positions
 class ListClient(Protocol):
     """What the push sink needs from a list service."""
 
-    def applied(self, list_name: str, marker: str) -> bool: ...
+    def applied(self, marker: str) -> bool: ...
 
-    def push(self, list_name: str, marker: str, entries: list[dict]) -> None: ...
+    def push(self, marker: str, entries: list[dict]) -> None:
+        """Push every entry's value onto the head of its list, in order, together with ``marker``."""
 
     def close(self) -> None: ...
 
 
 class FileListClient:
-    """List client over a shared folder: one file per applied marker, entries in push order."""
+    """List client over a shared folder: one file per applied marker, pushes in order."""
 
     def __init__(self, root: str):
         self.root = root[len("file:"):] if root.startswith("file:") else root
 
-    def _path(self, list_name: str, marker: str) -> str:
-        name = urllib.parse.quote(list_name, safe="")
-        return os.path.join(self.root, f"list={name}", f"{marker}.json")
+    def _path(self, marker: str) -> str:
+        return os.path.join(self.root, f"{marker}.json")
 
-    def applied(self, list_name: str, marker: str) -> bool:
-        return os.path.exists(self._path(list_name, marker))
+    def applied(self, marker: str) -> bool:
+        return os.path.exists(self._path(marker))
 
-    def push(self, list_name: str, marker: str, entries: list[dict]) -> None:
-        path = self._path(list_name, marker)
-        os.makedirs(os.path.dirname(path), exist_ok=True)
+    def push(self, marker: str, entries: list[dict]) -> None:
+        path = self._path(marker)
+        os.makedirs(self.root, exist_ok=True)
         partial = f"{path}.{uuid.uuid4().hex}.partial"
         with open(partial, "w", encoding="utf-8") as fh:
             for entry in entries:
@@ -83,39 +82,32 @@ def push_batch(
     within it (for a topic: partition, offset).
     """
     source = order[0]
-    fields = [*order, value_col]
+    fields = [list_col, *order, value_col]
     placed = (
-        batch.select(list_col, *fields)
+        batch.select(*fields)
         .repartition(partitions, list_col, source)
         .sortWithinPartitions(list_col, *order)
         .withColumn("_kf_task", F.spark_partition_id())
     )
 
     def push_partition(rows: Iterator[Row]) -> None:
+        entries, task = [], None
+        for row in rows:
+            task = row["_kf_task"]
+            entries.append({c: row[c] for c in fields})
+        if task is None:
+            return
+        marker = f"{query_id}-{batch_id:012d}-{task:05d}"
         client = client_factory()
         try:
-            current, task, entries = None, None, []
-            for row in rows:
-                name = row[list_col]
-                if current is not None and name != current:
-                    _flush(client, current, batch_id, query_id, task, entries)
-                    entries = []
-                current, task = name, row["_kf_task"]
-                entries.append({c: row[c] for c in fields})
-            if current is not None:
-                _flush(client, current, batch_id, query_id, task, entries)
+            if not client.applied(marker):
+                client.push(marker, entries)
         finally:
             client.close()
 
     placed.foreachPartition(push_partition)
 
 
-def _flush(client: ListClient, name: str, batch_id: int, query_id: str, task: int, entries: list[dict]) -> None:
-    marker = f"{query_id}-{batch_id:012d}-{task:05d}"
-    if not client.applied(name, marker):
-        client.push(name, marker, entries)
-
-
 def deliver_to_lists(
     stream: DataFrame,
     list_col: str,
@@ -151,18 +143,16 @@ _MARKER = r"-([0-9]+)-([0-9]+)\.json$"
 def read_lists(spark: SparkSession, root: str, entry_schema: str, order: Sequence[str], value_col: str) -> DataFrame:
     """Entries of a ``FileListClient`` folder with their position from the head of their list (1 = newest).
 
+    ``entry_schema`` gives ``list_name``, the order columns and the value.
     Push order is (batch, task, then order within the task's file);
     positions count down from the newest push with the balanced ordered scan,
     one bucket per pushed file, so one long list is numbered by many tasks.
     """
-    entries = spark.read.schema(entry_schema).json(f"{root}/list=*/*.json")
+    entries = spark.read.schema(entry_schema).json(f"{root}/*.json")
     path = F.col("_metadata.file_path")
-    batch = F.regexp_extract(path, _MARKER, 1).cast("bigint")
-    task = F.regexp_extract(path, _MARKER, 2).cast("bigint")
     with_file = entries.withColumns({
-        "list_name": F.url_decode(F.regexp_extract(path, r"/list=([^/]*)/", 1)),
-        "_kf_batch": batch,
-        "_kf_task": task,
+        "_kf_batch": F.regexp_extract(path, _MARKER, 1).cast("bigint"),
+        "_kf_task": F.regexp_extract(path, _MARKER, 2).cast("bigint"),
     })
     newest_first = [F.col("_kf_batch").desc(), F.col("_kf_task").desc(), *[F.col(c).desc() for c in order]]
     numbered = positions(

@@ -181,7 +181,8 @@ def test_list_pushes_are_newest_first_and_not_repeated_on_replay(spark, scratch)
         push_batch(batch, 0, "q", "list_name", "value", ["partition", "offset"], lambda: FileListClient(root))
     later = spark.createDataFrame([("b", 0, 4, "4")], "list_name string, partition int, offset long, value string")
     push_batch(later, 1, "q", "list_name", "value", ["partition", "offset"], lambda: FileListClient(root))
-    got = read_lists(spark, root, "partition int, offset long, value string", ["partition", "offset"], "value")
+    got = read_lists(spark, root, "list_name string, partition int, offset long, value string",
+                     ["partition", "offset"], "value")
     assert [(r.value, r.position) for r in got.orderBy("position").collect()] == [
         ("4", 1), ("3", 2), ("2", 3), ("1", 4)]
     assert not [f for _, _, files in os.walk(root) for f in files if f.endswith(".partial")]
