@@ -110,6 +110,25 @@ def reading_running_max(spark: SparkSession, data_dir: str, span: int = LINE_SPA
     )
 
 
+def reading_key_gaps(spark: SparkSession, data_dir: str, span: int = LINE_SPAN) -> DataFrame:
+    """Per key, its valid line count and the largest line_id gap between consecutive valid readings.
+
+    A long gap marks a sensor that went quiet. ``gap_end_line_id`` is the
+    line that ended the largest gap (the earliest one on ties); both are null
+    for a key with one reading.
+    """
+    previous = ordered.running_aggregates(
+        valid_readings(spark, data_dir), ["key"], ["line_id"], line_bucket(span),
+        {"previous_line_id": ("previous", "line_id")},
+    )
+    gaps = previous.withColumn("gap", F.col("line_id") - F.col("previous_line_id"))
+    return gaps.groupBy("key").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.max("gap").alias("max_gap"),
+        F.max_by(F.col("line_id"), F.struct(F.col("gap"), -F.col("line_id"))).alias("gap_end_line_id"),
+    ).withColumn("gap_end_line_id", F.when(F.col("max_gap").isNotNull(), F.col("gap_end_line_id")))
+
+
 def keyed_process_custom(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run a user step function over each key's readings in line_id order with private state.
 
@@ -330,3 +349,9 @@ numbered AS (SELECT *, row_number() OVER (ORDER BY line_id) AS rn FROM valid)
 SELECT CAST((rn - 1) // 2 + 1 AS BIGINT) AS group_no,
        list(line_id ORDER BY rn) AS line_ids, list(key ORDER BY rn) AS keys, list(value ORDER BY rn) AS "values"
 FROM numbered GROUP BY (rn - 1) // 2 HAVING count(*) = 2"""
+
+READING_KEY_GAPS_SQL = f"""WITH {_PARSED_READINGS},
+g AS (SELECT key, line_id, line_id - lag(line_id) OVER (PARTITION BY key ORDER BY line_id) AS gap FROM valid)
+SELECT key, count(*) AS lines, max(gap) AS max_gap,
+       CASE WHEN max(gap) IS NOT NULL THEN arg_max(line_id, (coalesce(gap, -1), -line_id)) END AS gap_end_line_id
+FROM g GROUP BY key"""
