@@ -85,7 +85,7 @@ def decimal_number(text: Column | str) -> Column:
     return F.when(text.rlike(DECIMAL_NUMBER_PATTERN), F.trim(text).try_cast("double"))
 
 
-# The same rules in DuckDB SQL, for the reference statements the jobs are tested against.
+# The same rules in DuckDB SQL, for the expected-row statements the jobs are tested against.
 
 def split_sql(column: str) -> str:
     """DuckDB expression splitting ``column`` on commas with the trailing-empty-field rule."""

@@ -66,7 +66,7 @@ def event_click_purchase_pairing(spark: SparkSession, data_dir: str, span: int =
     )
 
 
-# Reference SQL (DuckDB) stating what the jobs above return.
+# Expected rows of the jobs above as DuckDB SQL; the tests compare each job with its statement.
 
 _AMOUNTS = """amounts AS (SELECT *, CAST(round(value * 100) AS BIGINT) AS amount FROM events
                           WHERE user_id IS NOT NULL AND value IS NOT NULL)"""

@@ -55,7 +55,7 @@ def keyword_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) stating what the jobs above return.
+# Expected rows of the jobs above as DuckDB SQL; the tests compare each job with its statement.
 
 PARSE_KEYWORD_LINES_SQL = f"""SELECT line_id, arrived_at,
        CASE WHEN len(fs) >= 2 THEN fs[1] END AS name, CASE WHEN len(fs) >= 2 THEN fs[2] END AS keyword,

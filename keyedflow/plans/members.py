@@ -83,7 +83,7 @@ def members_per_age(spark: SparkSession, data_dir: str) -> DataFrame:
     return aged.groupBy("age").agg(F.count(F.lit(1)).alias("members"))
 
 
-# Reference SQL (DuckDB) stating what the jobs above return.
+# Expected rows of the jobs above as DuckDB SQL; the tests compare each job with its statement.
 
 MEMBER_CITY_INNER_JOIN_SQL = """SELECT m.member_id, m.name, c.city
 FROM members m JOIN member_cities c ON m.member_id = c.member_id"""

@@ -100,7 +100,7 @@ def message_publish(spark: SparkSession, data_dir: str, topic_folder: str | None
     )
 
 
-# Reference SQL (DuckDB) stating what the jobs above return.
+# Expected rows of the jobs above as DuckDB SQL; the tests compare each job with its statement.
 
 READ_MESSAGE_TOPIC_SQL = "SELECT partition, \"offset\", value FROM messages WHERE topic = 'meter-feed'"
 

@@ -267,8 +267,8 @@ def buffered_group_write(
 
 
 
-# Reference SQL (DuckDB, tables registered as views under their names) stating
-# what the jobs above return; the tests compare each job with its statement.
+# Expected rows of the jobs above as DuckDB SQL (tables registered as views
+# under their names); the tests compare each job with its statement.
 
 _PARSED_READINGS = f"""
 parsed AS (

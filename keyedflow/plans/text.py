@@ -82,7 +82,7 @@ def counted_text_write(spark: SparkSession, data_dir: str, out: str | None = Non
     return spark.range(1).select(F.lit(written).cast("bigint").alias("lines_written"))
 
 
-# Reference SQL (DuckDB) stating what the jobs above return.
+# Expected rows of the jobs above as DuckDB SQL; the tests compare each job with its statement.
 
 _TOKENS = f"SELECT line_id, unnest({split_sql('line')}) AS word FROM text_lines"
 

@@ -1,4 +1,4 @@
-"""The reference programs' sample inputs and the edge cases of their semantics, as small tables."""
+"""Sample inputs of the keyed jobs and the edge cases of their semantics, as small tables."""
 
 from __future__ import annotations
 
@@ -177,10 +177,10 @@ def test_keyword_in_force_follows_the_control_feed(spark):
 
 
 def test_buffered_groups_hold_the_remainder(spark):
-    rows = [(1, "Spark", 3), (2, "Flink", 5), (3, "Hadoop", 7), (4, "Spark", 4), (5, "Spark", 9)]
+    rows = [(1, "Spark", 3), (2, "Hive", 5), (3, "Hadoop", 7), (4, "Spark", 4), (5, "Spark", 9)]
     df = spark.createDataFrame(rows, "seq long, name string, n int")
     groups = full_groups(df, ["seq"], F.expr("seq div 2"), 2).orderBy("group_no").collect()
-    assert [[x.name for x in g.rows] for g in groups] == [["Spark", "Flink"], ["Hadoop", "Spark"]]
+    assert [[x.name for x in g.rows] for g in groups] == [["Spark", "Hive"], ["Hadoop", "Spark"]]
     flushed = full_groups(df, ["seq"], F.lit(0), 2, flush_remainder=True).orderBy("group_no").collect()
     assert [len(g.rows) for g in flushed] == [2, 2, 1]
 
