@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from keyedflow.operators.keyed import new_maximum_step
 from keyedflow.plans import keywords, orders, readings, streams, text
 from keyedflow.sources.lines import line_stream
 from keyedflow.streaming.lists import FileListClient, push_batch, read_lists
+from keyedflow.streaming.upsert import upsert_latest_stream
 from tests.oracle import assert_same, spark_rows
 
 T0 = dt.datetime(2026, 3, 1)
@@ -67,8 +69,6 @@ def test_running_sum_stream_fails_on_overflow(spark, scratch):
 
 
 def test_new_maximum_step_equals_running_max(spark):
-    import pandas as pd
-
     rows = pd.DataFrame({"line_id": [1, 2, 3, 4, 5], "key": [1] * 5, "value": [3, 3, 5, 4, 6]})
     state, out = new_maximum_step(None, rows.iloc[:2].reset_index(drop=True))
     state, out2 = new_maximum_step(state, rows.iloc[2:].reset_index(drop=True))
@@ -186,3 +186,31 @@ def test_list_pushes_are_newest_first_and_not_repeated_on_replay(spark, scratch)
     assert [(r.value, r.position) for r in got.orderBy("position").collect()] == [
         ("4", 1), ("3", 2), ("2", 3), ("1", 4)]
     assert not [f for _, _, files in os.walk(root) for f in files if f.endswith(".partial")]
+
+
+@pytest.mark.parametrize("kind", list(BATCH_FORMS))
+def test_keyed_reading_streams_equal_batch_on_odd_rows(spark, odd, kind):
+    got = streams.reading_stream_from_table(spark, odd, kind)
+    want = BATCH_FORMS[kind](spark, odd)
+    assert_same(spark_rows(got.select(*want.columns)), spark_rows(want))
+
+
+def test_age_upsert_keeps_the_latest_entry_across_batches_and_replays(spark, scratch):
+    schema = "entry_id long, name string, age int"
+    # Made-up age entries: repeated names, a null age, out-of-range ages.
+    first = [(1, "zs", 18), (2, "ww", 17), (3, "Zs", 40)]
+    second = [(4, "ww", 27), (5, "zs", None), (6, "ls", 212)]
+    table = f"{scratch}/ages"
+
+    def run():
+        entries = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/in")
+        return upsert_latest_stream(spark, entries, "name", "entry_id", ["age"], table)
+
+    _write(spark, first, schema, f"{scratch}/in")
+    run()
+    _write(spark, second, schema, f"{scratch}/in")
+    got = run()
+    again = run()
+    want = {("zs", 5, None), ("ww", 4, 27), ("Zs", 3, 40), ("ls", 6, 212)}
+    assert {tuple(r) for r in got.collect()} == want
+    assert {tuple(r) for r in again.collect()} == want
