@@ -1,4 +1,4 @@
-"""Keyed stateful stream operators: per-key logic over rows in order, with state kept across micro-batches.
+"""Arbitrary per-key logic over a stream's rows in order, with state kept across micro-batches.
 
 ``keyed_stream`` runs a step function (see ``keyedflow.operators.keyed``) with
 ``applyInPandasWithState``. Within a micro-batch a key's rows may arrive in
@@ -6,21 +6,18 @@ several pandas chunks and in any order, so the chunks are concatenated and
 sorted by the order columns before the step runs. The step's state is kept as
 JSON text in the state store, which keeps 64-bit integers exact; it survives
 restarts through the query's checkpoint. Stream output equals the batch output
-of the same step whenever micro-batches respect the order within each key.
+of the same step (``keyedflow.operators.keyed.keyed_process``) whenever
+micro-batches respect the order within each key.
 
-The step functions here are the stream forms of the keyed jobs: count-window
-averages, running sums (failing on 64-bit overflow), running text, new maxima,
-buffered groups and one-to-one pairing.
+The built-in keyed jobs do not need user code and keep their carry in a table
+instead (``keyedflow.streaming.carried``), which splits hot keys.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Iterator, Sequence
-from fractions import Fraction
-from typing import Any
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -30,8 +27,6 @@ from keyedflow.operators.keyed import Step
 
 STATE_SCHEMA = T.StructType([T.StructField("state", T.StringType(), True)])
 
-INT64_MIN, INT64_MAX = -(1 << 63), (1 << 63) - 1
-
 
 def keyed_stream(
     df: DataFrame,
@@ -59,122 +54,3 @@ def keyed_stream(
     return df.groupBy(key).applyInPandasWithState(
         run, output_schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
-
-
-def _checked_cumsum(start: int, values: np.ndarray) -> np.ndarray:
-    """Running totals from ``start``; raises instead of wrapping when a total leaves 64 bits."""
-    totals = np.cumsum(values, dtype=np.int64) + np.int64(start)
-    approx = np.cumsum(values.astype(np.float64)) + float(start)
-    if np.abs(approx).max(initial=0.0) > 9.0e18:
-        exact, acc = [], start
-        for v in values.tolist():
-            acc += v
-            if not INT64_MIN <= acc <= INT64_MAX:
-                raise OverflowError(f"running total {acc} leaves the signed 64-bit range")
-            exact.append(acc)
-        return np.array(exact, dtype=np.int64)
-    return totals
-
-
-def running_sum_step(state: Any, rows: pd.DataFrame) -> tuple[Any, pd.DataFrame]:
-    """Emit the key's running total of ``value`` at every row."""
-    start = 0 if state is None else state["total"]
-    totals = _checked_cumsum(start, rows["value"].to_numpy(dtype=np.int64))
-    out = pd.DataFrame({"line_id": rows["line_id"], "key": rows["key"], "total": totals})
-    return {"total": int(totals[-1])}, out
-
-
-def running_text_step(prefix: str = "have :", separator: str = " and "):
-    """Step emitting the key's values so far as text at every row."""
-
-    def step(state: Any, rows: pd.DataFrame) -> tuple[Any, pd.DataFrame]:
-        text = None if state is None else state["text"]
-        texts = []
-        for v in rows["value"].tolist():
-            text = str(v) if text is None else text + separator + str(v)
-            texts.append(prefix + text)
-        out = pd.DataFrame({"line_id": rows["line_id"], "key": rows["key"], "text": texts})
-        return {"text": text}, out
-
-    return step
-
-
-def count_window_step(size: int = 3, truncate: bool = False):
-    """Step emitting one average per ``size`` consecutive values of a key; a partial window stays in state.
-
-    The truncated average divides toward zero, as whole-number division does
-    on the JVM (Python's ``//`` would round toward minus infinity).
-    """
-
-    def step(state: Any, rows: pd.DataFrame) -> tuple[Any, pd.DataFrame]:
-        pending = [] if state is None else list(state["values"])
-        out_ids, out_keys, out_avgs = [], [], []
-        for line_id, key, value in zip(rows["line_id"].tolist(), rows["key"].tolist(), rows["value"].tolist()):
-            pending.append(int(value))
-            if len(pending) == size:
-                total = sum(pending)
-                if truncate:
-                    q = abs(total) // size
-                    avg = float(q if total >= 0 else -q)
-                else:
-                    avg = _exact_mean(total, size)
-                out_ids.append(line_id)
-                out_keys.append(key)
-                out_avgs.append(avg)
-                pending = []
-        out = pd.DataFrame({"key": out_keys, "line_id": out_ids, "avg": out_avgs},
-                           columns=["key", "line_id", "avg"])
-        return ({"values": pending} if pending else None), out
-
-    return step
-
-
-def _exact_mean(total: int, size: int) -> float:
-    """``total / size`` rounded once to the nearest double."""
-    return float(Fraction(total, size))
-
-
-def group_step(size: int = 2):
-    """Step writing rows in groups of exactly ``size`` per lane; an unfinished group stays buffered in state."""
-
-    def step(state: Any, rows: pd.DataFrame) -> tuple[Any, pd.DataFrame]:
-        buffered = [] if state is None else list(state["rows"])
-        done = 0 if state is None else state["groups"]
-        groups = []
-        for line_id, key, value in zip(rows["line_id"].tolist(), rows["key"].tolist(), rows["value"].tolist()):
-            buffered.append([int(line_id), int(key), int(value)])
-            if len(buffered) == size:
-                done += 1
-                groups.append((done, [r[0] for r in buffered], [r[1] for r in buffered], [r[2] for r in buffered]))
-                buffered = []
-        out = pd.DataFrame(groups, columns=["group_no", "line_ids", "keys", "values"])
-        return {"rows": buffered, "groups": done}, out
-
-    return step
-
-
-def pairing_step(left: str, key: str):
-    """Step pairing two sides one to one: a record consumes the other side's waiting record, else waits.
-
-    Rows carry ``key``, ``side``, ``line_id`` and ``payload`` (the record as
-    JSON text, so 64-bit ids and special doubles pass through pandas intact).
-    The waiting record is the whole state; output rows hold ``key``,
-    ``left_payload`` and ``right_payload``.
-    """
-
-    def step(state: Any, rows: pd.DataFrame) -> tuple[Any, pd.DataFrame]:
-        waiting = state
-        pairs = []
-        for k, side, line_id, payload in zip(
-            rows[key].tolist(), rows["side"].tolist(), rows["line_id"].tolist(), rows["payload"].tolist()
-        ):
-            rec = {"side": side, "line_id": int(line_id), "payload": payload}
-            if waiting is not None and waiting["side"] != side:
-                lrec, rrec = (rec, waiting) if side == left else (waiting, rec)
-                pairs.append((k, lrec["payload"], rrec["payload"]))
-                waiting = None
-            else:
-                waiting = rec
-        return waiting, pd.DataFrame(pairs, columns=[key, "left_payload", "right_payload"])
-
-    return step

@@ -6,14 +6,12 @@ import itertools
 import random
 from collections import defaultdict
 
-import pandas as pd
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from keyedflow.operators import ordered
 from keyedflow.operators.pairing import pair_records, waiting_records
-from keyedflow.streaming.keyed import pairing_step
 
 rows_strategy = st.lists(
     st.tuples(st.integers(0, 3), st.integers(-50, 50)), min_size=1, max_size=60
@@ -90,18 +88,8 @@ def test_pairing_matches_the_model_on_every_short_sequence(spark):
     for r in pair_records(df, "key", "side", "rec", ["seq"], bucket, left="L").collect():
         got[r.key].add((r.left_record.seq, r.right_record.seq))
     left_over = {r.key: r.rec.seq for r in waiting_records(df, "key", "side", "rec", ["seq"], bucket).collect()}
-    step = pairing_step("L", "key")
     for k, seq in enumerate(sequences):
         pairs, waiting = _pair_model(seq)
         assert got.get(k, set()) == set(pairs), seq
         assert left_over.get(k) == waiting, seq
-        rows = pd.DataFrame({"key": k, "side": list(seq), "line_id": range(len(seq)),
-                             "payload": [str(i) for i in range(len(seq))]})
-        # The stream step, fed in two micro-batches, pairs the same records.
-        cut = len(seq) // 2
-        state, first = step(None, rows.iloc[:cut].reset_index(drop=True)) if cut else (None, rows.iloc[:0])
-        state, second = step(state, rows.iloc[cut:].reset_index(drop=True))
-        stream_pairs = {(int(a), int(b)) for a, b in
-                        zip(list(first.get("left_payload", [])) + list(second["left_payload"]),
-                            list(first.get("right_payload", [])) + list(second["right_payload"]))}
-        assert stream_pairs == set(pairs), seq
+

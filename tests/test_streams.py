@@ -7,7 +7,6 @@ import os
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from keyedflow.operators.keyed import new_maximum_step
 from keyedflow.plans import keywords, orders, readings, streams, text
@@ -214,3 +213,18 @@ def test_age_upsert_keeps_the_latest_entry_across_batches_and_replays(spark, scr
     want = {("zs", 5, None), ("ww", 4, 27), ("Zs", 3, 40), ("ls", 6, 212)}
     assert {tuple(r) for r in got.collect()} == want
     assert {tuple(r) for r in again.collect()} == want
+
+
+def test_custom_step_stream_keeps_state_across_a_restart(spark, scratch):
+    rows = _reading_rows()
+    data_dir = f"{scratch}/tables"
+    _write(spark, rows, LINES, f"{data_dir}/reading_lines.parquet")
+    folder = f"{scratch}/job"
+    schema = "line_id long, key long, value long"
+    _write(spark, rows[:8], LINES, f"{scratch}/incoming")
+    streams.custom_keyed_stream(spark, line_stream(spark, f"{scratch}/incoming"), new_maximum_step, schema, folder)
+    _write(spark, rows[8:], LINES, f"{scratch}/incoming")
+    got = streams.custom_keyed_stream(spark, line_stream(spark, f"{scratch}/incoming"), new_maximum_step, schema,
+                                      folder)
+    want = readings.reading_running_max(spark, data_dir)
+    assert_same(spark_rows(got), spark_rows(want.select(*got.columns)))
