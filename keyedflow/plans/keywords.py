@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from keyedflow.functions.fields import split_sql
 from keyedflow.operators import control
-from keyedflow.operators.joins import checked_broadcast
 from keyedflow.sources.tables import read_table
 
 
@@ -48,7 +47,10 @@ def keyword_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("seen"),
         F.count_if(control.keeps(F.col("line"), F.col("keyword"))).alias("kept"),
     )
-    joined = controls.select("control_line_id", "keyword").join(checked_broadcast(counts), "control_line_id", "left")
+    # The counts have at most one row per control line; they are joined as they
+    # are (adaptive execution broadcasts them once their size is known) rather
+    # than counted first, which would run the whole lookup twice.
+    joined = controls.select("control_line_id", "keyword").join(counts, "control_line_id", "left")
     return joined.select(
         "control_line_id", "keyword",
         F.coalesce("seen", F.lit(0)).alias("seen"), F.coalesce("kept", F.lit(0)).alias("kept"),
