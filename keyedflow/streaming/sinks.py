@@ -16,7 +16,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -67,3 +68,16 @@ def for_each_batch_table(
     if wait and not trigger_seconds:
         query.awaitTermination()
     return query
+
+
+def previous_version(
+    session: SparkSession, table: str, batch_id: int, schema: str | None = None
+) -> DataFrame | None:
+    """The newest ``<table>/version=<n>`` written before micro-batch ``batch_id``, or None before the first."""
+    reader = session.read.schema(schema) if schema else session.read
+    for version in range(batch_id - 1, -1, -1):
+        try:
+            return reader.parquet(f"{table}/version={version}")
+        except AnalysisException:
+            continue
+    return None

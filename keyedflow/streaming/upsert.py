@@ -13,11 +13,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyedflow.session import work_dir
+from keyedflow.streaming.sinks import previous_version
 
 
 def merge_latest(current: DataFrame | None, batch: DataFrame, key: str, order: str, values: Sequence[str]) -> DataFrame:
@@ -28,13 +28,6 @@ def merge_latest(current: DataFrame | None, batch: DataFrame, key: str, order: s
     return latest.select(key, *[F.col(f"r.{c}").alias(c) for c in [order, *values]])
 
 
-def _snapshot(spark: SparkSession, table: str, version: int) -> DataFrame | None:
-    try:
-        return spark.read.parquet(f"{table}/version={version}")
-    except AnalysisException:
-        return None
-
-
 def latest_snapshot(spark: SparkSession, table: str) -> DataFrame:
     """The newest complete snapshot of a versioned keyed table."""
     versions = spark.read.parquet(table).select("version").distinct()
@@ -56,12 +49,7 @@ def upsert_latest_stream(
     checkpoint = checkpoint or f"{table}/_checkpoint"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        current = None
-        for previous in range(batch_id - 1, -1, -1):
-            current = _snapshot(session, table, previous)
-            if current is not None:
-                break
+        current = previous_version(batch.sparkSession, table, batch_id)
         merged = merge_latest(current, batch, key, order, values)
         merged.write.mode("overwrite").parquet(f"{table}/version={batch_id}")
 
