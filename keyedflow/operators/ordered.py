@@ -17,7 +17,9 @@ The totals table has at most one row per ``(key, bucket)``, and the hot key
 contributes only ``rows / span`` of them.
 
 The order columns must be unique within a key, and the bucket expression must
-never decrease along that order.
+never decrease along that order. The ``last`` and ``previous`` kinds compare
+rows by the order columns as values, so their order columns are ascending
+(negate a column to walk backwards).
 """
 
 from __future__ import annotations
