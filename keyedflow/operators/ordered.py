@@ -12,9 +12,11 @@ rows into buckets of a monotone function of the order column (for example
 3. every bucket gets its carry as one leading virtual row, and a window over
    ``(key, bucket)`` computes the running values; virtual rows are then dropped.
 
-The large input is shuffled once, by ``(key, bucket)``; nothing is joined back.
-The totals table has at most one row per ``(key, bucket)``, and the hot key
-contributes only ``rows / span`` of them.
+The large input is shuffled by ``(key, bucket)``; only the small carry table
+is joined back (or, for running text, enters as leading rows). The totals
+table has at most one row per ``(key, bucket)``, and the hot key contributes
+only ``rows / span`` of them. With no keys (one global order) the carry scan
+runs in one task over the span table, one row per span.
 
 The order columns must be unique within a key, and the bucket expression must
 never decrease along that order. The ``last`` and ``previous`` kinds compare
