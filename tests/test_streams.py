@@ -11,7 +11,7 @@ import pytest
 from keyedflow.operators.keyed import new_maximum_step
 from keyedflow.plans import keywords, orders, readings, streams, text
 from keyedflow.sources.lines import line_stream
-from keyedflow.streaming.lists import FileListClient, push_batch, read_lists
+from keyedflow.streaming.lists import FileListClient, deliver_to_lists, push_batch, read_lists
 from keyedflow.streaming.upsert import upsert_latest_stream
 from tests.oracle import assert_same, spark_rows
 
@@ -228,3 +228,24 @@ def test_custom_step_stream_keeps_state_across_a_restart(spark, scratch):
                                       folder)
     want = readings.reading_running_max(spark, data_dir)
     assert_same(spark_rows(got), spark_rows(want.select(*got.columns)))
+
+
+def test_list_delivery_on_a_timed_trigger_resumes_after_a_stop(spark, scratch):
+    schema = "list_name string, partition int, offset long, value string"
+    incoming, root, checkpoint = f"{scratch}/in", f"{scratch}/lists", f"{scratch}/ckpt"
+    _write(spark, [("b", 0, i, str(i)) for i in range(3)], schema, incoming)
+
+    def start():
+        stream = spark.readStream.schema(schema).parquet(incoming)
+        return deliver_to_lists(stream, "list_name", "value", ["partition", "offset"],
+                                lambda: FileListClient(root), checkpoint, trigger_seconds=5)
+
+    query = start()
+    query.processAllAvailable()
+    query.stop()
+    _write(spark, [("b", 0, i, str(i)) for i in range(3, 5)], schema, incoming)
+    query = start()
+    query.processAllAvailable()
+    query.stop()
+    got = read_lists(spark, root, schema, ["partition", "offset"], "value").orderBy("position").collect()
+    assert [r.value for r in got] == ["4", "3", "2", "1", "0"]
