@@ -7,8 +7,10 @@ import io
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from keyedflow.functions.render import format_java_double
+from keyedflow.operators import ordered
 from keyedflow.plans import members, messages, orders, readings, text
 from tests.oracle import duck, sql_rows
 
@@ -158,3 +160,18 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
     assert "PushedFilters: [IsNotNull(topic), EqualTo(topic,meter-feed)]" in plan
     assert "ReadSchema: struct<topic:string,partition:int,offset:bigint,value:string>" in plan
     assert "msg_key" not in plan
+
+
+def test_a_hot_key_is_spread_over_several_tasks(spark):
+    rows = spark.range(20000).select(
+        (F.col("id") + 1).alias("seq"), F.lit(7).cast("long").alias("key"), F.lit(1).cast("long").alias("v"))
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        out = ordered.running_aggregates(rows, ["key"], ["seq"], F.expr("seq div 1000"), {"total": ("sum", "v")})
+        tasks = out.select(F.spark_partition_id().alias("task")).distinct().count()
+        assert tasks > 1
+        assert sorted(r.total for r in out.collect()) == list(range(1, 20001))
+    finally:
+        spark.conf.set(setting, before)
