@@ -39,6 +39,23 @@ VIRTUAL = "_kf_virtual"
 _KINDS = ("count", "sum", "max", "max_before", "min", "last", "previous", "concat")
 
 
+OVERFLOW = "a running total leaves the signed 64-bit range"
+
+
+def checked_sum(v: Column, window=None) -> Column:
+    """Sum of ``v`` (over ``window`` when given) that fails when it leaves 64 bits, whatever the ANSI setting."""
+    total = F.try_sum(v) if window is None else F.try_sum(v).over(window)
+    seen = F.count(v) if window is None else F.count(v).over(window)
+    return F.when(total.isNull() & (seen > 0), F.raise_error(F.lit(OVERFLOW)).cast("bigint")).otherwise(total)
+
+
+def checked_add(a: Column, b: Column) -> Column:
+    """``a + b`` that fails when it leaves 64 bits; null when either side is null."""
+    total = F.try_add(a, b)
+    return F.when(total.isNull() & a.isNotNull() & b.isNotNull(), F.raise_error(F.lit(OVERFLOW)).cast("bigint")) \
+        .otherwise(total)
+
+
 def _as_cols(cols: Sequence[Column | str]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
@@ -59,7 +76,8 @@ def running_aggregates(
     (latest non-null value), ``previous`` (the value of the key's preceding
     row, null for its first row; the only kind that excludes the row itself) or
     ``concat`` (non-null values so far as text joined by ``separator``). Sums
-    follow Spark's ANSI arithmetic and fail on overflow.
+    fail when a total leaves the signed 64-bit range, whatever the session's
+    ANSI setting.
 
     ``concat`` output grows with the square of a key's row count. Each bucket's
     leading row carries the key's whole text through the end of the bucket, and
@@ -108,7 +126,7 @@ def _running_with_carry_join(
         v = F.col(value_names[name])
         total = {
             "count": lambda: F.sum(v),
-            "sum": lambda: F.sum(v),
+            "sum": lambda: checked_sum(v),
             "max": lambda: F.max(v),
             "max_before": lambda: F.max(v),
             "min": lambda: F.min(v),
@@ -124,7 +142,7 @@ def _running_with_carry_join(
         v = F.col(value_names[name])
         c = {
             "count": lambda: F.sum(v).over(w_before),
-            "sum": lambda: F.sum(v).over(w_before),
+            "sum": lambda: checked_sum(v, w_before),
             "max": lambda: F.max(v).over(w_before),
             "max_before": lambda: F.max(v).over(w_before),
             "min": lambda: F.min(v).over(w_before),
@@ -141,7 +159,7 @@ def _running_with_carry_join(
         v = F.col(value_names[name])
         locals_[f"_kf_l_{value_names[name]}"] = {
             "count": lambda: F.sum(v).over(w_upto),
-            "sum": lambda: F.sum(v).over(w_upto),
+            "sum": lambda: checked_sum(v, w_upto),
             "max": lambda: F.max(v).over(w_upto),
             "max_before": lambda: F.max(v).over(w_local.rowsBetween(Window.unboundedPreceding, -1)),
             "min": lambda: F.min(v).over(w_upto),
@@ -157,7 +175,7 @@ def _running_with_carry_join(
         ca = F.col(f"_kf_c_{value_names[name]}")
         outs[name] = {
             "count": lambda: lo + F.coalesce(ca, F.lit(0)),
-            "sum": lambda: F.when(ca.isNull(), lo).otherwise(lo + ca),
+            "sum": lambda: F.when(ca.isNull(), lo).otherwise(checked_add(lo, ca)),
             "max": lambda: F.greatest(lo, ca),
             "max_before": lambda: F.greatest(lo, ca),
             "min": lambda: F.least(lo, ca),

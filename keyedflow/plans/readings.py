@@ -144,14 +144,14 @@ def keyed_process_custom(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reading_key_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum of the values of each key; fails if a sum leaves 64 bits."""
-    return valid_readings(spark, data_dir).groupBy("key").agg(F.sum("value").alias("total"))
+    return valid_readings(spark, data_dir).groupBy("key").agg(ordered.checked_sum(F.col("value")).alias("total"))
 
 
 def reading_key_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per key: line count, sum, minimum, maximum, first and last line_id."""
     return valid_readings(spark, data_dir).groupBy("key").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.sum("value").alias("total"),
+        ordered.checked_sum(F.col("value")).alias("total"),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
         F.min("line_id").alias("first_line_id"),

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.errors import ArithmeticException
 from pyspark.sql import functions as F
 
 from keyedflow.operators import control, ordered, partitions, ranking, text
@@ -135,9 +134,21 @@ def test_window_average_rounds_toward_zero_and_skips_partial_windows(spark):
 
 def test_running_sum_overflow_fails(spark):
     df = _keyed(spark, [(1, 1, 9223372036854775807), (2, 1, 1)])
-    run = ordered.running_aggregates(df, ["key"], ["seq"], F.lit(0), {"total": ("sum", "v")})
-    with pytest.raises(ArithmeticException):
-        run.collect()
+    setting = "spark.sql.ansi.enabled"
+    before = spark.conf.get(setting)
+    try:
+        for ansi in ("true", "false"):
+            spark.conf.set(setting, ansi)
+            for span in (0, 1):
+                bucket = F.lit(0) if span == 0 else F.col("seq")
+                run = ordered.running_aggregates(df, ["key"], ["seq"], bucket, {"total": ("sum", "v")})
+                with pytest.raises(Exception, match="64-bit|ARITHMETIC_OVERFLOW"):
+                    run.collect()
+            sums = df.groupBy("key").agg(ordered.checked_sum(F.col("v")))
+            with pytest.raises(Exception, match="64-bit|ARITHMETIC_OVERFLOW"):
+                sums.collect()
+    finally:
+        spark.conf.set(setting, before)
 
 
 def _pairs(spark, sides):
