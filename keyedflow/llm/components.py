@@ -43,36 +43,39 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = staged(small.unionByName(lowest.select("u", F.col("m").alias("v"))).distinct(), "components")
 
 
-def bucket_components(members: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def bucket_spokes(members: DataFrame) -> DataFrame:
+    """Compare every member of a bucket with its smallest id.
+
+    ``members`` has bigint columns ``bucket`` and ``id``. Returns ``bucket,
+    head, id``; buckets with one id give nothing.
+    """
+    heads = members.groupBy("bucket").agg(F.min("id").alias("head"), F.max("id").alias("last")).where("head < last")
+    return staged(members.join(heads.drop("last").hint("shuffle_hash"), "bucket").where("id <> head")
+                  .select("bucket", "head", "id").distinct(), "buckets")
+
+
+def bucket_components(
+    spokes: DataFrame, verify: Callable[[DataFrame], DataFrame], close_pairs: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """Components of the verified links between ids that share a bucket.
 
-    ``members`` has bigint columns ``bucket`` and ``id``. ``verify`` takes pairs
-    ``a, b`` and returns those that are links. Returns ``id, component``.
+    Takes the result of ``bucket_spokes``. ``verify`` takes pairs ``a, b`` and
+    returns those that are links. Returns ``id, component``.
 
-    First every member is compared with its bucket's smallest id only. Where
-    that joins all members of a bucket, no other pair can change the result;
-    in the other buckets, the pairs between different components are compared
-    too. So no link is lost, and a bucket of many copies costs one pair each.
+    Where comparing every member with its bucket's smallest id joins them all,
+    no other pair can change the result. The members of the other buckets go
+    to ``close_pairs`` as ``id, component``; it returns pairs from different
+    components, without leaving out a link. So a bucket of many copies costs
+    one pair each.
     """
-    heads = members.groupBy("bucket").agg(F.min("id").alias("head"), F.max("id").alias("last")).where("head < last")
-    spokes = staged(
-        members.join(heads.drop("last").hint("shuffle_hash"), "bucket").where("id <> head")
-        .select("bucket", "head", "id").distinct(),
-        "buckets",
-    )
     links = staged(verify(spokes.select(F.col("head").alias("a"), F.col("id").alias("b")).distinct()), "links")
     found = staged(connected_components(links), "components")
     inside = spokes.select("bucket", "id").unionByName(spokes.select("bucket", F.col("head").alias("id")).distinct())
     inside = inside.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = inside.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi")) \
         .where("lo < hi").select("bucket")
-    rest = staged(inside.join(mixed, "bucket", "left_semi"), "mixed")
-    left = rest.select("bucket", F.col("id").alias("a"), F.col("component").alias("ca"))
-    right = rest.select("bucket", F.col("id").alias("b"), F.col("component").alias("cb"))
-    # The pairs of a bucket's head were compared above.
-    pairs = left.join(right, "bucket").where("ca < cb").select("a", "b").distinct() \
-        .join(spokes.select(F.col("head").alias("a"), F.col("id").alias("b")).distinct(), ["a", "b"], "left_anti")
-    more = staged(verify(pairs), "links")
+    rest = staged(inside.join(mixed, "bucket", "left_semi").select("id", "component").distinct(), "mixed")
+    more = staged(verify(close_pairs(rest)), "links")
     if more.isEmpty():
         return found
-    return connected_components(links.select("a", "b").unionByName(more.select("a", "b")))
+    return connected_components(links.unionByName(more))

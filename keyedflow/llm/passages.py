@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from xxhash import xxh3_64_intdigest
 
-from keyedflow.llm.components import bucket_components
+from keyedflow.llm.components import bucket_components, bucket_spokes
 from keyedflow.llm.staging import staged
 
 SHINGLE_WORDS = 5
@@ -24,7 +24,7 @@ REACH = 6
 # Words that the repeated pieces of a passage have together.
 LEAST_WORDS = 20
 # Size of the bitmap that spares pieces without a partner a shuffle.
-FILTER_BITS = 26
+FILTER_BITS = 27
 
 
 def tune_bands(similarity: float = LEAST_JACCARD, recall: float = RECALL, rows: int = ROWS_PER_BAND) -> int:
@@ -37,7 +37,7 @@ def _mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-def cut_pieces(text: bytes, reach: int = REACH) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def cut_pieces(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Cut a text into short paragraphs where its own words say so.
 
     Returns the first word of each piece, its number of words and the hash of
@@ -51,12 +51,13 @@ def cut_pieces(text: bytes, reach: int = REACH) -> tuple[np.ndarray, np.ndarray,
     shingles = words[:len(words) - SHINGLE_WORDS + 1]
     for i in range(1, SHINGLE_WORDS):
         shingles = shingles * factor + words[i:len(words) - SHINGLE_WORDS + 1 + i]
-    pairs = np.concatenate([np.full(reach, np.iinfo(np.uint64).max, np.uint64), _mix(words[:-1] * factor + words[1:]),
-                            np.full(reach, np.iinfo(np.uint64).max, np.uint64)])
-    lowest = np.ones(len(words) - 1, bool)
-    middle = pairs[reach:reach + len(lowest)]
-    for i in range(1, reach + 1):
-        lowest &= (middle < pairs[reach - i:reach - i + len(lowest)]) & (middle <= pairs[reach + i:reach + i + len(lowest)])
+    edge = np.full(REACH, np.iinfo(np.uint64).max, np.uint64)
+    pairs = np.concatenate([edge, _mix(words[:-1] * factor + words[1:]), edge])
+    # Lowest of REACH neighbours from each place on, by doubling.
+    near = np.minimum(pairs[:-1], pairs[1:])
+    near = np.minimum(np.minimum(near[:-4], near[2:-2]), near[4:])
+    middle = pairs[REACH:-REACH]
+    lowest = (middle < near[:len(middle)]) & (middle <= near[REACH + 1:])
     starts = np.concatenate([[0], np.flatnonzero(lowest[1:]) + 1])
     lengths = np.diff(np.append(starts, len(words)))
     long = lengths >= SHINGLE_WORDS
@@ -72,8 +73,9 @@ def band_hashes(shingles: np.ndarray, starts: np.ndarray, lengths: np.ndarray, b
     for band in range(bands):
         mixed = np.full(len(starts), band + 1, np.uint64)
         for row in range(ROWS_PER_BAND):
-            seed = np.uint64(0x9E3779B97F4A7C15 * (1 + band * ROWS_PER_BAND + row) % (1 << 64))
-            lowest = np.minimum.reduceat(_mix(shingles ^ seed), inside[:-1] if last else inside)[::2]
+            # Shingles are mixed already, so an odd factor is enough to order them anew.
+            factor = np.uint64(0x9E3779B97F4A7C15 * (2 * (band * ROWS_PER_BAND + row) + 1) % (1 << 64))
+            lowest = np.minimum.reduceat(shingles * factor, inside[:-1] if last else inside)[::2]
             mixed = _mix(mixed * np.uint64(0xC2B2AE3D27D4EB4F) + lowest)
         buckets[:, band] = mixed
     return buckets.view(np.int64)
@@ -131,6 +133,34 @@ def shared_pieces(docs: DataFrame, wanted: np.ndarray, bands: int) -> DataFrame:
         T.StructField("shingles", T.ArrayType(T.LongType()))]))
 
 
+def close_pairs(sets: DataFrame, least_jaccard: float) -> DataFrame:
+    """Pairs of sets from different components that may reach a Jaccard similarity; none that does is missing.
+
+    Takes ``id, component, shingles`` and returns ``a, b``. Each set is put in
+    order, its rarest shingles first. Two sets whose first common shingle
+    comes after p others in one set of size n, and after q in the other, have
+    at most n - p of at least n + q shingles in common. So only the first few
+    shingles, with the places where a partner may have them, need to meet, and
+    text that many sets share comes last.
+    """
+    single = sets.select("id", "component", F.explode("shingles").alias("shingle"))
+    counts = single.groupBy("shingle").agg(F.count("*").alias("n"))
+    # Only as many shingles as one piece has are gathered.
+    ordered = single.join(counts, "shingle").groupBy("id", "component") \
+        .agg(F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("ordered"))
+    size = F.size("ordered")
+    first = ordered.select("id", "component", size.alias("size"), F.posexplode(F.slice(
+        "ordered", F.lit(1), F.floor(size * (1 - least_jaccard) + 1e-9).cast("int") + 1)).alias("own", "item"))
+    meeting = first.where("item.n > 1").select("id", "component", F.col("item.shingle").alias("shingle"), "own", F.explode(
+        F.sequence(F.lit(0), F.floor((F.col("size") - F.col("own")) / least_jaccard - F.col("size") + 1e-9).cast("int")))
+        .alias("other"))
+    left = meeting.select("shingle", F.col("own").alias("p"), F.col("other").alias("q"),
+                          F.col("id").alias("a"), F.col("component").alias("ca"))
+    right = meeting.select("shingle", F.col("other").alias("p"), F.col("own").alias("q"),
+                           F.col("id").alias("b"), F.col("component").alias("cb"))
+    return left.join(right, ["shingle", "p", "q"]).where("ca < cb").select("a", "b").distinct()
+
+
 def repeated_passages(docs: DataFrame, least_jaccard: float = LEAST_JACCARD, least_words: int = LEAST_WORDS) -> DataFrame:
     """Find text that at least two documents share.
 
@@ -144,7 +174,7 @@ def repeated_passages(docs: DataFrame, least_jaccard: float = LEAST_JACCARD, lea
     one passage; those with under ``least_words`` words are left out.
 
     Null texts, null ids and texts under five words have no pieces. Rows that
-    repeat a doc_id count as one document.
+    repeat a doc_id count as one document and repeat its pieces.
     """
     bands = tune_bands(least_jaccard)
     texts = docs.where("doc_id is not null and text is not null").select("doc_id", F.col("text").cast("binary"))
@@ -153,14 +183,16 @@ def repeated_passages(docs: DataFrame, least_jaccard: float = LEAST_JACCARD, lea
     # At most 2 ** (FILTER_BITS - 6) rows, however many buckets there are.
     place = F.col("bucket").bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
     words = shared.groupBy(F.shiftright(place, 6).alias("word")).agg(F.bit_or(F.call_function(
-        "shiftleft", F.lit(1).cast("bigint"), place.bitwiseAND(F.lit(63)).cast("int"))).alias("bits")).toPandas()
+        "shiftleft", F.lit(1).cast("bigint"), place.bitwiseAND(F.lit(63)).cast("int"))).alias("bits")).toArrow()
     wanted = np.zeros(1 << FILTER_BITS - 6, np.int64)
     wanted[words["word"].to_numpy()] = words["bits"].to_numpy()
     pieces = staged(shared_pieces(texts, wanted.view(np.uint64), bands), "pieces")
 
     # Equal pieces are one member, so buckets hold different texts only.
-    members = pieces.select(F.explode("buckets").alias("bucket"), F.col("content").alias("id")).distinct()
-    sets = staged(pieces.groupBy("content").agg(F.first("shingles").alias("shingles")), "shingles")
+    spokes = bucket_spokes(pieces.select(F.explode("buckets").alias("bucket"), F.col("content").alias("id")))
+    compared = spokes.select(F.col("id").alias("content")).union(spokes.select("head")).distinct()
+    sets = staged(pieces.select("content", "shingles").join(compared.hint("shuffle_hash"), "content", "left_semi")
+                  .groupBy("content").agg(F.first("shingles").alias("shingles")), "shingles")
 
     def verify(pairs: DataFrame) -> DataFrame:
         left = sets.select(F.col("content").alias("a"), F.col("shingles").alias("x"))
@@ -169,16 +201,20 @@ def repeated_passages(docs: DataFrame, least_jaccard: float = LEAST_JACCARD, lea
         return pairs.join(left, "a").join(right, "b") \
             .where(common >= least_jaccard * (F.size("x") + F.size("y") - common)).select("a", "b")
 
-    found = bucket_components(members, verify)
+    def rest_pairs(rest: DataFrame) -> DataFrame:
+        return close_pairs(rest.join(sets.withColumnRenamed("content", "id"), "id"), least_jaccard)
+
+    found = bucket_components(spokes, verify, rest_pairs)
     named = pieces.drop("buckets", "shingles").join(found.withColumnRenamed("id", "content"), "content", "left") \
         .withColumn("cluster", F.coalesce("component", "content")).drop("content", "component")
     several = named.groupBy("cluster").agg(
         F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi"),
         F.min(F.struct("doc_id", "first_word")).alias("first")).where("lo < hi").select("cluster", "first")
     repeated = named.join(several, "cluster").withColumn(
-        "keep", F.struct("doc_id", "first_word") == F.col("first")).drop("first").distinct()
+        "keep", F.struct("doc_id", "first_word") == F.col("first")).drop("first")
     order = Window.partitionBy("doc_id").orderBy("first_word")
-    apart = F.col("first_word") != F.lag(F.col("first_word") + F.col("n_words"), 1, -1).over(order)
-    run = repeated.withColumn("apart", apart.cast("int")).withColumn("run", F.sum("apart").over(order))
+    apart = F.col("first_word") > F.max(F.col("first_word") + F.col("n_words")).over(
+        order.rowsBetween(Window.unboundedPreceding, -1))
+    run = repeated.withColumn("apart", apart.cast("int")).withColumn("run", F.coalesce(F.sum("apart").over(order), F.lit(0)))
     return run.withColumn("together", F.sum("n_words").over(Window.partitionBy("doc_id", "run"))) \
         .where(F.col("together") >= least_words).select("doc_id", "first_word", "n_words", "cluster", "keep")
