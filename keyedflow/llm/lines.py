@@ -133,7 +133,7 @@ def repeated_lines(
     return lists.select("doc_id", F.size("places").alias("n_dropped"), _bitmap("places").alias("keep"))
 
 
-@F.arrow_udf("binary")
+@F.arrow_udf(T.BinaryType())
 def _bitmap(dropped: pa.Array) -> pa.Array:
     def pack(places: np.ndarray) -> bytes:
         keep = np.ones(-(-(places.max() + 1) // 8) * 8, bool)
@@ -143,7 +143,7 @@ def _bitmap(dropped: pa.Array) -> pa.Array:
     return pa.array([pack(np.array(places)) for places in dropped.to_pylist()], pa.binary())
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(T.StringType())
 def _kept_text(text: pa.Array, keep: pa.Array) -> pa.Array:
     def cut(text: str | None, keep: bytes | None) -> str | None:
         if text is None or keep is None:
