@@ -3,8 +3,8 @@
 Outer joins mark whether the other side matched before filling, so a matched
 row whose value is null keeps its null and only a missing row gets the filler.
 A lookup keeps the latest entry per key before joining, so duplicate lookup
-keys never multiply rows, and is broadcast only after its row count has been
-checked against a limit; above it the join falls back to a shuffle join.
+keys never multiply rows; Spark ships it to every task when its size in bytes
+allows.
 """
 
 from __future__ import annotations
@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 
 MATCHED = "_kf_matched"
 
-# Largest lookup, in rows, that is shipped to every task instead of shuffled.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 
 def join_filled(
     kept: DataFrame,
@@ -53,22 +50,8 @@ def latest_per_key(entries: DataFrame, key: str, order: str, values: Sequence[st
     return latest.select(key, *[F.col(f"_kf_latest.{c}").alias(c) for c in [order, *values]])
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows; otherwise ``df`` unchanged."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
-def lookup(
-    df: DataFrame,
-    table: DataFrame,
-    key: str,
-    max_broadcast_rows: int = BROADCAST_ROW_LIMIT,
-) -> DataFrame:
-    """Left-join ``df`` to a one-row-per-key ``table`` on ``key`` with null-safe equality.
-
-    The table is broadcast when its checked size allows, so ``df`` is never
-    shuffled for the lookup.
-    """
-    right = checked_broadcast(table.withColumnRenamed(key, "_kf_key"), max_broadcast_rows)
+def lookup(df: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Left-join ``df`` to a one-row-per-key ``table`` on ``key`` with null-safe equality."""
+    right = table.withColumnRenamed(key, "_kf_key")
     cond: Column = df[key].eqNullSafe(right["_kf_key"])
     return df.join(right, cond, "left").drop("_kf_key")

@@ -42,18 +42,15 @@ _KINDS = ("count", "sum", "max", "max_before", "min", "last", "previous", "conca
 OVERFLOW = "a running total leaves the signed 64-bit range"
 
 
-def checked_sum(v: Column, window=None) -> Column:
-    """Sum of ``v`` (over ``window`` when given) that fails when it leaves 64 bits, whatever the ANSI setting."""
-    total = F.try_sum(v) if window is None else F.try_sum(v).over(window)
-    seen = F.count(v) if window is None else F.count(v).over(window)
-    return F.when(total.isNull() & (seen > 0), F.raise_error(F.lit(OVERFLOW)).cast("bigint")).otherwise(total)
+def to_long(total: Column) -> Column:
+    """An exact whole-number total as bigint; fails outside the signed 64-bit range, whatever the ANSI setting."""
+    outside = (total > F.lit((1 << 63) - 1)) | (total < F.lit(-(1 << 63)).cast("decimal(20,0)"))
+    return F.when(outside, F.raise_error(F.lit(OVERFLOW)).cast("bigint")).otherwise(total.cast("bigint"))
 
 
-def checked_add(a: Column, b: Column) -> Column:
-    """``a + b`` that fails when it leaves 64 bits; null when either side is null."""
-    total = F.try_add(a, b)
-    return F.when(total.isNull() & a.isNotNull() & b.isNotNull(), F.raise_error(F.lit(OVERFLOW)).cast("bigint")) \
-        .otherwise(total)
+def checked_sum(v: Column) -> Column:
+    """Sum of ``v`` that fails only if the total itself leaves 64 bits, however the rows are split."""
+    return to_long(F.sum(v.cast("decimal(20,0)")))
 
 
 def _as_cols(cols: Sequence[Column | str]) -> list[Column]:
@@ -94,8 +91,12 @@ def running_aggregates(
     return _running_with_leading_rows(df, keys, order_cols, bucket, aggs, separator)
 
 
-def _value_column(value: Column | str | None) -> Column:
-    return F.col(value) if isinstance(value, str) else value
+def _exact_value(kind: str, value: Column | str | None) -> Column:
+    """The value a running aggregate works on; sums take decimals, so only their results can leave 64 bits."""
+    if kind == "count":
+        return F.lit(1).cast("bigint")
+    column = F.col(value) if isinstance(value, str) else value
+    return column.cast("decimal(20,0)") if kind == "sum" else column
 
 
 def _running_with_carry_join(
@@ -105,20 +106,20 @@ def _running_with_carry_join(
     bucket: Column,
     aggs: Mapping[str, tuple[str, Column | str | None]],
 ) -> DataFrame:
-    """Running aggregates with one scan and one shuffle of the input.
+    """Running aggregates that shuffle the input's rows once.
 
-    The input is hash-placed by ``(key, bucket)`` once. That placement feeds
-    both the per-bucket totals (an aggregate that needs no further shuffle)
-    and the windows computing each row's aggregate within its bucket. The
-    small table of carries is joined back on ``(key, bucket)`` and combined.
+    Totals per ``(key, bucket)`` are aggregated where the rows are read, so
+    only totals move. The rows are hash-placed by ``(key, bucket)`` for the
+    windows computing each row's aggregate within its bucket. The small table
+    of carries is joined back on ``(key, bucket)`` and combined.
     """
     value_names = {name: f"_kf_v_{i}" for i, name in enumerate(aggs)}
     values = {
-        value_names[name]: (F.lit(1).cast("bigint") if kind == "count" else _value_column(value))
-        for name, (kind, value) in aggs.items()
+        value_names[name]: _exact_value(kind, value) for name, (kind, value) in aggs.items()
     }
     part = keys + [BUCKET]
-    placed = df.withColumns({BUCKET: bucket, **values}).repartition(*part)
+    data = df.withColumns({BUCKET: bucket, **values})
+    placed = data.repartition(*part)
 
     order_struct = F.struct(*order_cols)
     totals_exprs = []
@@ -126,7 +127,7 @@ def _running_with_carry_join(
         v = F.col(value_names[name])
         total = {
             "count": lambda: F.sum(v),
-            "sum": lambda: checked_sum(v),
+            "sum": lambda: F.sum(v),
             "max": lambda: F.max(v),
             "max_before": lambda: F.max(v),
             "min": lambda: F.min(v),
@@ -134,7 +135,7 @@ def _running_with_carry_join(
             "previous": lambda: F.max_by(v, order_struct),
         }[kind]()
         totals_exprs.append(total.alias(value_names[name]))
-    totals = placed.groupBy(*part).agg(*totals_exprs)
+    totals = data.groupBy(*part).agg(*totals_exprs)
 
     w_before = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carry_cols = []
@@ -142,7 +143,7 @@ def _running_with_carry_join(
         v = F.col(value_names[name])
         c = {
             "count": lambda: F.sum(v).over(w_before),
-            "sum": lambda: checked_sum(v, w_before),
+            "sum": lambda: F.sum(v).over(w_before),
             "max": lambda: F.max(v).over(w_before),
             "max_before": lambda: F.max(v).over(w_before),
             "min": lambda: F.min(v).over(w_before),
@@ -159,7 +160,7 @@ def _running_with_carry_join(
         v = F.col(value_names[name])
         locals_[f"_kf_l_{value_names[name]}"] = {
             "count": lambda: F.sum(v).over(w_upto),
-            "sum": lambda: checked_sum(v, w_upto),
+            "sum": lambda: F.sum(v).over(w_upto),
             "max": lambda: F.max(v).over(w_upto),
             "max_before": lambda: F.max(v).over(w_local.rowsBetween(Window.unboundedPreceding, -1)),
             "min": lambda: F.min(v).over(w_upto),
@@ -175,7 +176,7 @@ def _running_with_carry_join(
         ca = F.col(f"_kf_c_{value_names[name]}")
         outs[name] = {
             "count": lambda: lo + F.coalesce(ca, F.lit(0)),
-            "sum": lambda: F.when(ca.isNull(), lo).otherwise(checked_add(lo, ca)),
+            "sum": lambda: to_long(F.coalesce(lo + ca, lo, ca)),
             "max": lambda: F.greatest(lo, ca),
             "max_before": lambda: F.greatest(lo, ca),
             "min": lambda: F.least(lo, ca),
@@ -206,7 +207,7 @@ def _running_with_leading_rows(
             values[value_names[name]] = text
             values[value_names[name] + "_len"] = (F.length(text) + F.lit(len(separator))).cast("bigint")
         else:
-            values[value_names[name]] = F.col(value) if isinstance(value, str) else value
+            values[value_names[name]] = _exact_value(kind, value)
     data = df.withColumns({BUCKET: bucket, VIRTUAL: F.lit(1), **values})
     part = keys + [BUCKET]
 
@@ -271,7 +272,7 @@ def _running_with_leading_rows(
     for name, (kind, _) in aggs.items():
         v = F.col(value_names[name])
         if kind in ("count", "sum"):
-            outs[name] = F.coalesce(F.sum(v).over(w_run), F.lit(0)) if kind == "count" else F.sum(v).over(w_run)
+            outs[name] = F.coalesce(F.sum(v).over(w_run), F.lit(0)) if kind == "count" else to_long(F.sum(v).over(w_run))
         elif kind == "max":
             outs[name] = F.max(v).over(w_run)
         elif kind == "max_before":

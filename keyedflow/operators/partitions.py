@@ -13,9 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# monotonically_increasing_id puts the partition id above bit 33 and the row's
-# index within its partition below it.
-_ROW_INDEX_BITS = 33
+# monotonically_increasing_id starts each partition at its id times 2 ** 33.
+_PARTITION_STEP = 1 << 33
 
 
 def hash_partitions(df: DataFrame, keys: Sequence[str], n: int | None = None, part: str = "part") -> DataFrame:
@@ -44,7 +43,7 @@ def sorted_partitions(
     """
     placed = df.repartition(n, *keys) if n else df.repartition(*keys)
     ordered = placed.sortWithinPartitions(*order)
-    index = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _ROW_INDEX_BITS) - 1))
+    index = F.monotonically_increasing_id() - F.spark_partition_id() * F.lit(_PARTITION_STEP)
     return ordered.withColumns({part: F.spark_partition_id(), position: index + F.lit(1)})
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyedflow.operators import ordered
 from keyedflow.functions.fields import whole_number, whole_number_sql
 from keyedflow.session import work_dir
 from keyedflow.sources.tables import read_table, stream_table
@@ -102,6 +103,16 @@ def message_publish(spark: SparkSession, data_dir: str, topic_folder: str | None
 
 # Expected rows of the jobs above as DuckDB SQL; the tests compare each job with its statement.
 
+def message_offset_gaps(spark: SparkSession, data_dir: str, span: int = 1 << 22) -> DataFrame:
+    """Runs of offsets missing between the first and last stored one of each topic partition of the archive."""
+    stored = read_table(spark, data_dir, "archived_messages", "topic", "partition", "offset").distinct()
+    after = ordered.running_aggregates(stored, ["topic", "partition"], ["offset"], F.floor(F.col("offset") / span),
+                                       {"before": ("previous", "offset")})
+    return after.where("offset - before > 1").select(
+        "topic", "partition", (F.col("before") + 1).alias("first_missing"), (F.col("offset") - 1).alias("last_missing"),
+        (F.col("offset") - F.col("before") - 1).alias("missing"))
+
+
 READ_MESSAGE_TOPIC_SQL = "SELECT partition, \"offset\", value FROM messages WHERE topic = 'meter-feed'"
 
 EVEN_COUNTER_MESSAGES_SQL = f"""SELECT partition, "offset", 'b' AS tag, number FROM (
@@ -117,3 +128,9 @@ MESSAGE_RETRY_DUPLICATES_SQL = """SELECT topic, msg_key, value, count(*) AS copi
 WHERE msg_key IS NOT NULL AND value IS NOT NULL GROUP BY topic, msg_key, value HAVING count(*) >= 2"""
 
 MESSAGE_PUBLISH_SQL = """SELECT line_id, split_part(line, ',', 1) AS msg_key, line AS value FROM reading_lines"""
+
+MESSAGE_OFFSET_GAPS_SQL = """SELECT topic, partition, before + 1 AS first_missing, "offset" - 1 AS last_missing,
+       "offset" - before - 1 AS missing
+FROM (SELECT *, lag("offset") OVER (PARTITION BY topic, partition ORDER BY "offset") AS before
+      FROM (SELECT DISTINCT topic, partition, "offset" FROM archived_messages))
+WHERE "offset" - before > 1"""

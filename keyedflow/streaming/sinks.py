@@ -16,7 +16,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -73,11 +72,12 @@ def for_each_batch_table(
 def previous_version(
     session: SparkSession, table: str, batch_id: int, schema: str | None = None
 ) -> DataFrame | None:
-    """The newest ``<table>/version=<n>`` written before micro-batch ``batch_id``, or None before the first."""
+    """The version of ``table`` that the micro-batch before ``batch_id`` wrote, or None for the first.
+
+    Every micro-batch writes a version. If the last one is gone, this fails:
+    an older one would silently lose totals and waiting records.
+    """
+    if batch_id == 0:
+        return None
     reader = session.read.schema(schema) if schema else session.read
-    for version in range(batch_id - 1, -1, -1):
-        try:
-            return reader.parquet(f"{table}/version={version}")
-        except AnalysisException:
-            continue
-    return None
+    return reader.parquet(f"{table}/version={batch_id - 1}")

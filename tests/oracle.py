@@ -11,6 +11,7 @@ import pandas as pd
 
 TABLES = [
     "reading_lines", "item_lines", "delivery_lines", "text_lines", "keyword_lines", "messages",
+    "archived_messages",
     "members", "member_cities", "age_entries", "events", "documents",
 ]
 

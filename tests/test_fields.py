@@ -71,13 +71,13 @@ def test_reading_layout(spark):
 
 
 def test_item_and_keyword_layouts(spark):
-    items = ["123,拖把,30.0", "444,Mac电脑,30000", "1,a,b,30.0", "1,x,n/a", "", "1,x, 30 ", "+1,x,1e3",
+    items = ["58,灯笼,7.25", "9001,Öllampe XL,12", "1,a,b,8.5", "1,x,n/a", "", "1,x, 30 ", "+1,x,1e3",
              "1,x,", "1,x,2,extra", " 1,x,2"]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(items)], "line_id long, line string")
     got = {r.line: (r.order_id, r.product_name, r.price, r.status) for r in parse_lines(df, ITEM_LAYOUT).collect()}
-    assert got["123,拖把,30.0"] == (123, "拖把", 30.0, "ok")
-    assert got["444,Mac电脑,30000"] == (444, "Mac电脑", 30000.0, "ok")
-    assert got["1,a,b,30.0"][3] == "invalid"
+    assert got["58,灯笼,7.25"] == (58, "灯笼", 7.25, "ok")
+    assert got["9001,Öllampe XL,12"] == (9001, "Öllampe XL", 12.0, "ok")
+    assert got["1,a,b,8.5"][3] == "invalid"
     assert got["1,x,n/a"][3] == "invalid"
     assert got[""] == (None, None, None, "empty")
     assert got["1,x, 30 "] == (1, "x", 30.0, "ok")

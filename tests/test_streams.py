@@ -78,20 +78,11 @@ ORDER_LINES = "line_id long, source string, arrived_at timestamp_ntz, line strin
 
 
 def test_order_pairing_stream_keeps_waiting_records_across_a_restart(spark, scratch):
-    # Made-up order lines: repeated ids, changed lines, both arrival orders, dirty lines.
-    items = [(1, "a.txt", T0 + dt.timedelta(minutes=1), "123,拖把,30.0"),
-             (2, "a.txt", T0 + dt.timedelta(minutes=2), "234,牙膏,20.0"),
-             (3, "a.txt", T0 + dt.timedelta(minutes=5), "234,牙膏,21.0"),
-             (4, "a.txt", T0 + dt.timedelta(minutes=6), ""),
-             (5, "b.txt", T0 + dt.timedelta(minutes=7), "345,被子,114.4"),
-             (6, "b.txt", T0 + dt.timedelta(minutes=9), "444,Mac电脑,30000,x"),
-             (7, "b.txt", T0 + dt.timedelta(minutes=10), "333,a,b,1.0")]
-    deliveries = [(1, "d.txt", T0 + dt.timedelta(minutes=1), "123,2019-11-11 10:11:12,江苏"),
-                  (2, "d.txt", T0 + dt.timedelta(minutes=3), "345,2019-11-11 12:11:14,安徽"),
-                  (3, "d.txt", T0 + dt.timedelta(minutes=4), "234,2019-11-11 11:11:13,云南"),
-                  (4, "d.txt", T0 + dt.timedelta(minutes=8), "234,,云南"),
-                  (5, "d.txt", T0 + dt.timedelta(minutes=9), "444,2019-11-11 14:11:16,深圳"),
-                  (6, "d.txt", T0 + dt.timedelta(minutes=11), "555,x,")]
+    # Made-up order lines: order 71 is corrected before its delivery, 73 is delivered first, others are broken.
+    items = [(minute, "shop.txt", T0 + dt.timedelta(minutes=minute), line) for minute, line in [
+        (1, "71,kettle,18.5"), (2, "72,ladder,95"), (3, "71,kettle,17.9"), (6, ""), (8, "73,bench,140"), (9, "74,hose,n/a")]]
+    deliveries = [(minute, "van.txt", T0 + dt.timedelta(minutes=minute), line) for minute, line in [
+        (3, "72,2026-02-03 08:00:00,Oslo"), (5, "71,,Porto"), (7, "73,tomorrow,Graz"), (10, "75,2026-02-04 09:30:00,")]]
     data_dir = f"{scratch}/tables"
     _write(spark, items, ORDER_LINES, f"{data_dir}/item_lines.parquet")
     _write(spark, deliveries, ORDER_LINES, f"{data_dir}/delivery_lines.parquet")
@@ -111,9 +102,9 @@ def test_order_pairing_stream_keeps_waiting_records_across_a_restart(spark, scra
     got = run()
     want = orders.order_pairs(spark, data_dir)
     assert_same(spark_rows(got), spark_rows(want.select(*got.columns)))
-    assert {r.item_line_id for r in got.collect()} == {1, 2, 3, 5, 6}
+    assert {(r.item_line_id, r.delivery_line_id) for r in got.collect()} == {(2, 3), (3, 5), (8, 7)}
     quarantined = {(r.kind, r.line_id) for r in spark.read.parquet(f"{folder}/quarantine").collect()}
-    assert quarantined == {("item", 7), ("delivery", 6)}
+    assert quarantined == {("item", 9), ("delivery", 10)}
 
 
 def test_keyword_filter_stream_applies_stored_controls(spark, scratch):
