@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keyedflow.operators import ordered
 from keyedflow.functions.fields import whole_number, whole_number_sql
+from keyedflow.operators import ordered
 from keyedflow.session import work_dir
 from keyedflow.sources.tables import read_table, stream_table
 from keyedflow.sources.topics import decode_records, kafka_records
@@ -103,6 +103,22 @@ def message_publish(spark: SparkSession, data_dir: str, topic_folder: str | None
 
 # Expected rows of the jobs above as DuckDB SQL; the tests compare each job with its statement.
 
+def meter_daily_usage(spark: SparkSession, data_dir: str, topic: str = METER_TOPIC) -> DataFrame:
+    """Greatest counter of every meter and day, and by how much it exceeds that of all earlier days.
+
+    Fails if a usage leaves the signed 64-bit range.
+    """
+    msgs = read_table(spark, data_dir, "messages", "topic", "msg_key", "value", "produced_at") \
+        .where((F.col("topic") == topic) & F.col("msg_key").isNotNull()).withColumn("number", whole_number("value"))
+    # One row per meter and day goes into the window.
+    daily = msgs.where("number is not null").groupBy("msg_key", F.to_date("produced_at").alias("day")) \
+        .agg(F.max("number").alias("counter"))
+    before = F.max("counter").over(Window.partitionBy("msg_key").orderBy("day").rowsBetween(
+        Window.unboundedPreceding, -1)).cast("decimal(20,0)")
+    rise = F.when(before.isNotNull(), F.greatest(F.col("counter") - before, F.lit(0)))
+    return daily.select("msg_key", "day", "counter", ordered.to_long(rise).alias("used"))
+
+
 def message_offset_gaps(spark: SparkSession, data_dir: str, span: int = 1 << 22) -> DataFrame:
     """Runs of offsets missing between the first and last stored one of each topic partition of the archive."""
     stored = read_table(spark, data_dir, "archived_messages", "topic", "partition", "offset").distinct()
@@ -134,3 +150,11 @@ MESSAGE_OFFSET_GAPS_SQL = """SELECT topic, partition, before + 1 AS first_missin
 FROM (SELECT *, lag("offset") OVER (PARTITION BY topic, partition ORDER BY "offset") AS before
       FROM (SELECT DISTINCT topic, partition, "offset" FROM archived_messages))
 WHERE "offset" - before > 1"""
+
+METER_DAILY_USAGE_SQL = f"""WITH daily AS (
+  SELECT msg_key, CAST(produced_at AS DATE) AS day, max(number) AS counter
+  FROM (SELECT *, {whole_number_sql('value')} AS number FROM messages WHERE topic = 'meter-feed')
+  WHERE number IS NOT NULL AND msg_key IS NOT NULL GROUP BY ALL),
+b AS (SELECT *, max(counter) OVER (PARTITION BY msg_key ORDER BY day
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before FROM daily)
+SELECT msg_key, day, counter, CASE WHEN before IS NOT NULL THEN greatest(counter - before, 0) END AS used FROM b"""

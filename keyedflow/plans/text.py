@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keyedflow.functions.fields import split_sql
+from keyedflow.functions.fields import split_fields, split_sql
 from keyedflow.operators import ranking, text
 from keyedflow.session import work_dir
 from keyedflow.sources.lines import RECORD_SEPARATOR, write_lines
@@ -84,6 +84,21 @@ def counted_text_write(spark: SparkSession, data_dir: str, out: str | None = Non
 
 # Expected rows of the jobs above as DuckDB SQL; the tests compare each job with its statement.
 
+
+def trending_words(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Per day after the first, the ``n`` words whose use rose most against the day before."""
+    lines = _lines(spark, data_dir, "arrived_at", "line").withColumn("day", F.to_date("arrived_at"))
+    counts = lines.select("day", F.explode(split_fields(F.col("line"))).alias("word")) \
+        .groupBy("day", "word").agg(F.count(F.lit(1)).alias("count"))
+    earlier = counts.select(F.date_add("day", 1).alias("day"), "word", F.col("count").alias("previous"))
+    first = lines.agg(F.min("day").alias("first"))
+    rising = counts.join(earlier, ["day", "word"], "left").withColumn("previous", F.coalesce("previous", F.lit(0))) \
+        .withColumn("rise", F.col("count") - F.col("previous")).join(F.broadcast(first), F.expr("day > first and rise > 0"))
+    rank = F.row_number().over(Window.partitionBy("day").orderBy(F.desc("rise"), "word"))
+    return rising.withColumn("rank", rank).where(F.col("rank") <= n) \
+        .select("day", "rank", "word", "count", "previous", "rise")
+
+
 _TOKENS = f"SELECT line_id, unnest({split_sql('line')}) AS word FROM text_lines"
 
 WORD_COUNT_SQL = f"SELECT word, count(*) AS count FROM ({_TOKENS}) GROUP BY word"
@@ -104,3 +119,14 @@ DISTINCT_TEXT_LINES_SQL = """SELECT line, min(line_id) AS first_line_id, count(*
 FROM text_lines GROUP BY line"""
 
 COUNTED_TEXT_WRITE_SQL = "SELECT count(*) AS lines_written FROM text_lines"
+
+TRENDING_WORDS_SQL = f"""WITH counts AS (
+  SELECT day, word, count(*) AS count
+  FROM (SELECT CAST(arrived_at AS DATE) AS day, unnest({split_sql('line')}) AS word FROM text_lines) GROUP BY day, word),
+rises AS (
+  SELECT a.day, a.word, a.count, coalesce(b.count, 0) AS previous, a.count - coalesce(b.count, 0) AS rise
+  FROM counts a LEFT JOIN counts b ON b.word = a.word AND b.day + 1 = a.day
+  WHERE a.day > (SELECT CAST(min(arrived_at) AS DATE) FROM text_lines))
+SELECT day, CAST(rank AS INTEGER) AS rank, word, count, previous, rise
+FROM (SELECT *, row_number() OVER (PARTITION BY day ORDER BY rise DESC, word) AS rank FROM rises WHERE rise > 0)
+WHERE rank <= 10"""
