@@ -192,6 +192,13 @@ def test_pairing_consumes_and_replaces_waiting_records(spark, sides, expected, w
     assert [r.rec.name for r in left] == ([waiting] if waiting else [])
 
 
+def test_events_repeated_whole_pair_once(spark):
+    df = spark.createDataFrame([(1, 5, "L", "x")] * 3 + [(1, 6, "R", "y")] * 2,
+                               "key long, seq long, side string, name string").withColumn("rec", F.struct("name"))
+    got = pair_records(df, "key", "side", "rec", ["seq"], F.expr("seq div 2"), left="L").collect()
+    assert [(r.left_record.name, r.right_record.name) for r in got] == [("x", "y")]
+
+
 def test_keyword_in_force_follows_the_control_feed(spark):
     ts = "2026-03-01 00:00:{:02d}"
     data = spark.createDataFrame([(1, ts.format(1), "red fox"), (3, ts.format(3), "bored cat"),
