@@ -151,7 +151,9 @@ def _running_with_carry_join(
             "previous": lambda: F.lag(v, 1).over(Window.partitionBy(*keys).orderBy(BUCKET)),
         }[kind]()
         carry_cols.append(c.alias(f"_kf_c_{value_names[name]}"))
-    carry = totals.select(*part, *carry_cols)
+    # A key's first bucket has nothing to take over, so keys within one bucket need no carry.
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(BUCKET))
+    carry = totals.select(*part, *carry_cols, place.alias("_kf_place")).where("_kf_place > 1").drop("_kf_place")
 
     w_local = Window.partitionBy(*part).orderBy(*order_cols)
     w_upto = w_local.rowsBetween(Window.unboundedPreceding, Window.currentRow)

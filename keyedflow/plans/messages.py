@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyedflow.functions.fields import whole_number, whole_number_sql
@@ -10,11 +10,14 @@ from keyedflow.operators import ordered
 from keyedflow.session import work_dir
 from keyedflow.sources.tables import read_table, stream_table
 from keyedflow.sources.topics import decode_records, kafka_records
-from keyedflow.streaming.lists import FileListClient, deliver_to_lists, read_lists
+from keyedflow.streaming.lists import deliver_to_lists, list_table, read_lists
+from keyedflow.streaming.sinks import append_to_table
 
 METER_TOPIC = "meter-feed"
 # Constant list key the delivery job tags every message with.
 DELIVERY_LIST = "b"
+# The delivery saves its positions this often.
+CHECKPOINT_SECONDS = 5
 
 
 def read_message_topic(spark: SparkSession, data_dir: str, topic: str = METER_TOPIC) -> DataFrame:
@@ -23,6 +26,16 @@ def read_message_topic(spark: SparkSession, data_dir: str, topic: str = METER_TO
     return msgs.where(F.col("topic") == topic).select("partition", "offset", "value")
 
 
+def land_message_topic(
+    spark: SparkSession, data_dir: str, folder: str | None = None, topic: str = METER_TOPIC
+) -> DataFrame:
+    """Land every message of ``topic`` once, from the earliest offset; a later run on ``folder`` goes on from there."""
+    folder = folder or work_dir(spark, "topic")
+    msgs = stream_table(spark, data_dir, "messages").where(F.col("topic") == topic)
+    append_to_table(msgs.select("partition", "offset", "value"), f"{folder}/messages", f"{folder}/_checkpoints/messages")
+    return spark.read.schema("partition int, offset long, value string").parquet(f"{folder}/messages")
+
+
 def even_counter_messages(spark: SparkSession, data_dir: str, topic: str = METER_TOPIC) -> DataFrame:
     """Messages of ``topic`` whose value is an even whole number, tagged with the constant list key."""
     msgs = read_message_topic(spark, data_dir, topic).withColumn("number", whole_number("value"))
@@ -53,32 +66,36 @@ def message_retry_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 ENTRY_SCHEMA = "list_name string, partition int, offset long, value string"
 
 
-def _deliver(spark: SparkSession, data_dir: str, list_name, folder: str | None, name: str) -> DataFrame:
-    folder = folder or work_dir(spark, name)
-    root = f"{folder}/lists"
+def _tagged_values(spark: SparkSession, data_dir: str, list_name: Column) -> DataFrame:
+    """Stream of the meter feed's values with the list each goes to; null values and lists are left out."""
     msgs = stream_table(spark, data_dir, "messages").where(F.col("topic") == METER_TOPIC)
-    tagged = msgs.withColumn("list_name", list_name).where(
-        F.col("list_name").isNotNull() & F.col("value").isNotNull()
-    )
-    deliver_to_lists(
-        tagged, "list_name", "value", ["partition", "offset"], lambda: FileListClient(root),
-        f"{folder}/_checkpoints/lists",
-    )
-    return read_lists(spark, root, ENTRY_SCHEMA, ["partition", "offset"], "value")
+    return msgs.select(list_name.alias("list_name"), "partition", "offset", "value").where(
+        "list_name is not null and value is not null")
 
 
 def message_list_delivery(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Push every meter-feed value onto the head of list 'b', from the earliest offset, restartably.
 
+    Positions are saved every few seconds until the whole topic is delivered.
     Null values are skipped; the result lists each entry with its position
     from the head of the list.
     """
-    return _deliver(spark, data_dir, F.lit(DELIVERY_LIST), folder, "list_delivery")
+    folder = folder or work_dir(spark, "list_delivery")
+    query = deliver_to_lists(_tagged_values(spark, data_dir, F.lit(DELIVERY_LIST)), list_table(f"{folder}/lists"),
+                             f"{folder}/_checkpoints/lists", CHECKPOINT_SECONDS)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    return read_lists(spark, f"{folder}/lists", ENTRY_SCHEMA)
 
 
 def message_lists_by_key(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Push each meter-feed value onto the head of the list named by its message key, restartably."""
-    return _deliver(spark, data_dir, F.col("msg_key"), folder, "lists_by_key")
+    folder = folder or work_dir(spark, "lists_by_key")
+    deliver_to_lists(_tagged_values(spark, data_dir, F.col("msg_key")), list_table(f"{folder}/lists"),
+                     f"{folder}/_checkpoints/lists")
+    return read_lists(spark, f"{folder}/lists", ENTRY_SCHEMA)
 
 
 def message_publish(spark: SparkSession, data_dir: str, topic_folder: str | None = None) -> DataFrame:
@@ -101,8 +118,6 @@ def message_publish(spark: SparkSession, data_dir: str, topic_folder: str | None
     )
 
 
-# Expected rows of the jobs above as DuckDB SQL; the tests compare each job with its statement.
-
 def meter_daily_usage(spark: SparkSession, data_dir: str, topic: str = METER_TOPIC) -> DataFrame:
     """Greatest counter of every meter and day, and by how much it exceeds that of all earlier days.
 
@@ -129,6 +144,33 @@ def message_offset_gaps(spark: SparkSession, data_dir: str, span: int = 1 << 22)
         (F.col("offset") - F.col("before") - 1).alias("missing"))
 
 
+def message_archive_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message that the archive does not hold exactly once and unchanged, with its fault.
+
+    ``unknown``: archived, but not in the topics. Else the first that applies:
+    ``missing``, ``changed`` (another key or value) and ``repeated``.
+    """
+    columns = ["topic", "partition", "offset", "msg_key", "value"]
+    place = columns[:3]
+    # Equal copies become one row with a count, so that a message archived very often stays small.
+    stored = read_table(spark, data_dir, "archived_messages", *columns).groupBy(*columns) \
+        .agg(F.count(F.lit(1)).alias("stored"))
+    sent = read_table(spark, data_dir, "messages", *columns).dropDuplicates(place).select(
+        *place, F.struct("msg_key", "value").alias("sent"))
+    both = sent.join(stored, place, "full")
+    changed = F.col("sent").isNotNull() & ~F.struct("msg_key", "value").eqNullSafe(F.col("sent"))
+    counted = both.groupBy(*place).agg(
+        F.coalesce(F.sum("stored"), F.lit(0)).alias("copies"),
+        F.coalesce(F.sum(F.when(changed, F.col("stored"))), F.lit(0)).alias("changed"),
+        F.bool_or(F.col("sent").isNotNull()).alias("known"),
+    )
+    fault = F.when(~F.col("known"), "unknown").when(F.col("copies") == 0, "missing") \
+        .when(F.col("changed") > 0, "changed").when(F.col("copies") > 1, "repeated")
+    return counted.withColumn("fault", fault).where("fault is not null").select(*place, "fault", "copies", "changed")
+
+
+# Expected rows of the jobs above as DuckDB SQL; the tests compare each job with its statement.
+
 READ_MESSAGE_TOPIC_SQL = "SELECT partition, \"offset\", value FROM messages WHERE topic = 'meter-feed'"
 
 EVEN_COUNTER_MESSAGES_SQL = f"""SELECT partition, "offset", 'b' AS tag, number FROM (
@@ -158,3 +200,15 @@ METER_DAILY_USAGE_SQL = f"""WITH daily AS (
 b AS (SELECT *, max(counter) OVER (PARTITION BY msg_key ORDER BY day
                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before FROM daily)
 SELECT msg_key, day, counter, CASE WHEN before IS NOT NULL THEN greatest(counter - before, 0) END AS used FROM b"""
+
+MESSAGE_ARCHIVE_AUDIT_SQL = """WITH stored AS (
+  SELECT a.topic, a.partition, a."offset", count(*) AS copies, bool_or(m.topic IS NOT NULL) AS known,
+         count(*) FILTER (WHERE m.topic IS NOT NULL AND (a.msg_key IS DISTINCT FROM m.msg_key
+                                                         OR a.value IS DISTINCT FROM m.value)) AS changed
+  FROM archived_messages a LEFT JOIN messages m USING (topic, partition, "offset") GROUP BY ALL),
+missing AS (SELECT DISTINCT topic, partition, "offset" FROM messages
+            ANTI JOIN archived_messages USING (topic, partition, "offset"))
+SELECT topic, partition, "offset", CASE WHEN NOT known THEN 'unknown' WHEN changed > 0 THEN 'changed'
+                                        ELSE 'repeated' END AS fault, copies, changed
+FROM stored WHERE NOT known OR changed > 0 OR copies > 1
+UNION ALL SELECT topic, partition, "offset", 'missing', 0, 0 FROM missing"""

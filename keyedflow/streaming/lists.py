@@ -1,134 +1,94 @@
 """Pushing values onto the head of named lists, restartably and without double pushes.
 
-A list service (a Redis-style ``LPUSH``) is reached through a client made on
-each executor task by ``client_factory``. Each micro-batch is placed by
-``(list, source partition)`` and sorted by list and order columns, so a
-list's values of one source partition are pushed in order by one task through
-one connection. Before pushing, the task asks the client whether its marker
-``(query id, batch id, task partition)`` was already applied; the client
-applies all of the task's pushes together with the marker in one transaction,
-so a replayed micro-batch pushes nothing twice. Placement is a deterministic
-hash, so a replay of the same batch produces the same tasks and markers.
-
-``FileListClient`` keeps lists as files in a shared folder: each applied
-marker is one file holding that task's pushes in order, written atomically by
-rename. It stands in for a list service where none is reachable, and
-``read_lists`` turns such a folder back into list entries with positions.
+A stream is delivered micro-batch by micro-batch, to one of two places:
+
+* ``list_table`` appends the entries to a table in a folder named by batch id. A
+  replayed micro-batch overwrites its own folder, and ``read_lists`` gives every
+  entry its position from the head of its list.
+* ``list_service`` pushes to a service with a command like Redis's ``LPUSH``,
+  through a client made in each task. A task sends its entries in chunks, each
+  in one transaction with a marker; a replay makes the same chunks and skips
+  those whose marker is there.
 """
 
 from __future__ import annotations
 
-import json
-import os
-import uuid
 from collections.abc import Callable, Iterator, Sequence
+from itertools import batched
 from typing import Protocol
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from keyedflow.operators.ordered import positions
 
+Push = Callable[[DataFrame, int], None]
+
+# Entries that a task sends to a list service in one transaction.
+CHUNK = 10_000
+# One task numbers about so many positions of a source partition.
+OFFSET_SPAN = 1 << 20
+
 
 class ListClient(Protocol):
-    """What the push sink needs from a list service."""
+    """What the push needs from a list service."""
 
     def applied(self, marker: str) -> bool: ...
 
-    def push(self, marker: str, entries: list[dict]) -> None:
+    def push(self, marker: str, entries: list[Row]) -> None:
         """Push every entry's value onto the head of its list, in order, together with ``marker``."""
 
     def close(self) -> None: ...
 
 
-class FileListClient:
-    """List client over a shared folder: one file per applied marker, pushes in order."""
-
-    def __init__(self, root: str):
-        self.root = root[len("file:"):] if root.startswith("file:") else root
+def list_table(table: str) -> Push:
+    """Deliver to the table ``table``, which ``read_lists`` reads."""
+    def push(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
 
-    def _path(self, marker: str) -> str:
-        return os.path.join(self.root, f"{marker}.json")
+    return push
 
-    def applied(self, marker: str) -> bool:
-        return os.path.exists(self._path(marker))
 
-    def push(self, marker: str, entries: list[dict]) -> None:
-        path = self._path(marker)
-        os.makedirs(self.root, exist_ok=True)
-        partial = f"{path}.{uuid.uuid4().hex}.partial"
-        with open(partial, "w", encoding="utf-8") as fh:
-            for entry in entries:
-                fh.write(json.dumps(entry, ensure_ascii=False) + "\n")
-        os.replace(partial, path)
+def list_service(
+    client_factory: Callable[[], ListClient], name: str, list_col: str, order: Sequence[str],
+    partitions: int = 8, chunk: int = CHUNK,
+) -> Push:
+    """Deliver to a list service; ``name`` tells this delivery's markers from those of others.
 
-    def close(self) -> None:
-        pass
+    ``order`` starts with the source partition column, then the position
+    within it (for a topic: partition, offset), and is unique. A list's values
+    of one source partition are pushed in order by one task.
+    """
+    def push(batch: DataFrame, batch_id: int) -> None:
+        placed = batch.repartition(partitions, list_col, order[0]).sortWithinPartitions(list_col, *order) \
+            .withColumn("_kf_task", F.spark_partition_id())
 
+        def push_partition(rows: Iterator[Row]) -> None:
+            client = client_factory()
+            try:
+                for number, entries in enumerate(batched(rows, chunk)):
+                    marker = f"{name}-{batch_id}-{entries[0]['_kf_task']}-{number}"
+                    if not client.applied(marker):
+                        client.push(marker, list(entries))
+            finally:
+                client.close()
 
-def push_batch(
-    batch: DataFrame,
-    batch_id: int,
-    query_id: str,
-    list_col: str,
-    value_col: str,
-    order: Sequence[str],
-    client_factory: Callable[[], ListClient],
-    partitions: int = 8,
-) -> None:
-    """Push ``value_col`` of every row onto the head of list ``list_col``, once per (batch, task).
+        placed.foreachPartition(push_partition)
 
-    ``order`` starts with the source partition column, then the position
-    within it (for a topic: partition, offset).
-    """
-    source = order[0]
-    fields = [list_col, *order, value_col]
-    placed = (
-        batch.select(*fields)
-        .repartition(partitions, list_col, source)
-        .sortWithinPartitions(list_col, *order)
-        .withColumn("_kf_task", F.spark_partition_id())
-    )
-
-    def push_partition(rows: Iterator[Row]) -> None:
-        entries, task = [], None
-        for row in rows:
-            task = row["_kf_task"]
-            entries.append({c: row[c] for c in fields})
-        if task is None:
-            return
-        marker = f"{query_id}-{batch_id:012d}-{task:05d}"
-        client = client_factory()
-        try:
-            if not client.applied(marker):
-                client.push(marker, entries)
-        finally:
-            client.close()
-
-    placed.foreachPartition(push_partition)
+    return push
 
 
 def deliver_to_lists(
-    stream: DataFrame,
-    list_col: str,
-    value_col: str,
-    order: Sequence[str],
-    client_factory: Callable[[], ListClient],
-    checkpoint: str,
-    trigger_seconds: float | None = None,
-):
-    """Run the list delivery of ``stream``: every micro-batch pushed via ``push_batch``.
-
-    The checkpoint keeps source positions. With ``trigger_seconds`` the query
-    runs on, committing every few seconds, and is returned running; without
-    it the query consumes the available input and stops.
-    """
-    query_id = uuid.uuid5(uuid.NAMESPACE_URL, checkpoint).hex[:12]
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        push_batch(batch, batch_id, query_id, list_col, value_col, order, client_factory)
+    stream: DataFrame, push: Push, checkpoint: str, trigger_seconds: float | None = None
+) -> StreamingQuery:
+    """Push every micro-batch of ``stream``; the checkpoint keeps source positions.
 
-    writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
+    With ``trigger_seconds`` the query runs on, committing every few seconds,
+    and is returned running; without it the query consumes the available input
+    and stops.
+    """
+    writer = stream.writeStream.foreachBatch(push).option("checkpointLocation", checkpoint)
     if trigger_seconds:
         return writer.trigger(processingTime=f"{trigger_seconds} seconds").start()
     query = writer.trigger(availableNow=True).start()
@@ -136,27 +96,16 @@ def deliver_to_lists(
     return query
 
 
-# Marker file names end in "-<batch id>-<task>"; push order follows them.
-_MARKER = r"-([0-9]+)-([0-9]+)\.json$"
-
-
-def read_lists(spark: SparkSession, root: str, entry_schema: str, order: Sequence[str], value_col: str) -> DataFrame:
-    """Entries of a ``FileListClient`` folder with their position from the head of their list (1 = newest).
+def read_lists(spark: SparkSession, table: str, entry_schema: str, span: int = OFFSET_SPAN) -> DataFrame:
+    """Entries of a ``list_table`` with their ``position`` from the head of their list (1 = newest).
 
-    ``entry_schema`` gives ``list_name``, the order columns and the value.
-    Push order is (batch, task, then order within the task's file);
-    positions count down from the newest push with the balanced ordered scan,
-    one bucket per pushed file, so one long list is numbered by many tasks.
+    ``entry_schema`` has ``list_name``, ``partition`` and ``offset``. Later
+    micro-batches are nearer to the head, and so are higher offsets of one
+    partition. Positions are counted over spans of offsets, so one long list is
+    numbered by many tasks.
     """
-    entries = spark.read.schema(entry_schema).json(f"{root}/*.json")
-    path = F.col("_metadata.file_path")
-    with_file = entries.withColumns({
-        "_kf_batch": F.regexp_extract(path, _MARKER, 1).cast("bigint"),
-        "_kf_task": F.regexp_extract(path, _MARKER, 2).cast("bigint"),
-    })
-    newest_first = [F.col("_kf_batch").desc(), F.col("_kf_task").desc(), *[F.col(c).desc() for c in order]]
-    numbered = positions(
-        with_file, ["list_name"], newest_first,
-        -(F.col("_kf_batch") * F.lit(100_000) + F.col("_kf_task")), name="position",
-    )
-    return numbered.select("list_name", *order, value_col, "position")
+    entries = spark.read.schema(f"{entry_schema}, batch_id long").parquet(table)
+    newest_first = [-F.col("batch_id"), -F.col("partition"), -F.col("offset")]
+    spans = F.struct(newest_first[0].alias("b"), newest_first[1].alias("p"),
+                     F.floor(newest_first[2] / F.lit(span)).alias("o"))
+    return positions(entries, ["list_name"], newest_first, spans, name="position").drop("batch_id")

@@ -9,9 +9,9 @@ import pandas as pd
 import pytest
 
 from keyedflow.operators.keyed import new_maximum_step
-from keyedflow.plans import keywords, orders, readings, streams, text
+from keyedflow.plans import keywords, messages, orders, readings, streams, text
 from keyedflow.sources.lines import line_stream
-from keyedflow.streaming.lists import FileListClient, deliver_to_lists, push_batch, read_lists
+from keyedflow.streaming.lists import deliver_to_lists, list_service, list_table, read_lists
 from keyedflow.streaming.upsert import upsert_latest_stream
 from tests.oracle import assert_same, spark_rows
 
@@ -163,19 +163,44 @@ def test_line_ingest_lands_every_line_once(spark, scratch):
     assert sorted(tuple(r) for r in got.collect()) == sorted(rows)
 
 
+ENTRIES = "list_name string, partition int, offset long, value string"
+
+
 def test_list_pushes_are_newest_first_and_not_repeated_on_replay(spark, scratch):
-    root = f"{scratch}/lists"
-    batch = spark.createDataFrame([("b", 0, i, str(i)) for i in (1, 2, 3)],
-                                  "list_name string, partition int, offset long, value string")
+    push = list_table(f"{scratch}/lists")
     for _ in range(2):
-        push_batch(batch, 0, "q", "list_name", "value", ["partition", "offset"], lambda: FileListClient(root))
-    later = spark.createDataFrame([("b", 0, 4, "4")], "list_name string, partition int, offset long, value string")
-    push_batch(later, 1, "q", "list_name", "value", ["partition", "offset"], lambda: FileListClient(root))
-    got = read_lists(spark, root, "list_name string, partition int, offset long, value string",
-                     ["partition", "offset"], "value")
+        push(spark.createDataFrame([("b", 0, i, str(i)) for i in (1, 2, 3)], ENTRIES), 0)
+    push(spark.createDataFrame([("b", 0, 4, "4")], ENTRIES), 1)
+    got = read_lists(spark, f"{scratch}/lists", ENTRIES, span=2)
     assert [(r.value, r.position) for r in got.orderBy("position").collect()] == [
         ("4", 1), ("3", 2), ("2", 3), ("1", 4)]
-    assert not [f for _, _, files in os.walk(root) for f in files if f.endswith(".partial")]
+
+
+class FolderClient:
+    """Stands in for a list service in the test: one file for each transaction."""
+
+    def __init__(self, folder):
+        self.folder = folder
+
+    def applied(self, marker):
+        return os.path.exists(f"{self.folder}/{marker}")
+
+    def push(self, marker, entries):
+        with open(f"{self.folder}/{marker}", "x") as out:
+            out.write(",".join(e.value for e in entries))
+
+    def close(self):
+        pass
+
+
+def test_list_service_gets_bounded_chunks_once(spark, scratch):
+    push = list_service(lambda: FolderClient(scratch), "job", "list_name", ["partition", "offset"], chunk=2)
+    batch = spark.createDataFrame([("b", 0, i, str(i)) for i in range(5)], ENTRIES)
+    push(batch, 0)
+    lost = sorted(os.listdir(scratch))[1]
+    os.remove(f"{scratch}/{lost}")
+    push(batch, 0)
+    assert sorted(open(f"{scratch}/{f}").read() for f in os.listdir(scratch)) == ["0,1", "2,3", "4"]
 
 
 @pytest.mark.parametrize("kind", list(BATCH_FORMS))
@@ -222,21 +247,43 @@ def test_custom_step_stream_keeps_state_across_a_restart(spark, scratch):
 
 
 def test_list_delivery_on_a_timed_trigger_resumes_after_a_stop(spark, scratch):
-    schema = "list_name string, partition int, offset long, value string"
     incoming, root, checkpoint = f"{scratch}/in", f"{scratch}/lists", f"{scratch}/ckpt"
-    _write(spark, [("b", 0, i, str(i)) for i in range(3)], schema, incoming)
+    _write(spark, [("b", 0, i, str(i)) for i in range(3)], ENTRIES, incoming)
 
     def start():
-        stream = spark.readStream.schema(schema).parquet(incoming)
-        return deliver_to_lists(stream, "list_name", "value", ["partition", "offset"],
-                                lambda: FileListClient(root), checkpoint, trigger_seconds=5)
+        stream = spark.readStream.schema(ENTRIES).parquet(incoming)
+        return deliver_to_lists(stream, list_table(root), checkpoint, trigger_seconds=5)
 
     query = start()
     query.processAllAvailable()
     query.stop()
-    _write(spark, [("b", 0, i, str(i)) for i in range(3, 5)], schema, incoming)
+    _write(spark, [("b", 0, i, str(i)) for i in range(3, 5)], ENTRIES, incoming)
     query = start()
     query.processAllAvailable()
     query.stop()
-    got = read_lists(spark, root, schema, ["partition", "offset"], "value").orderBy("position").collect()
+    got = read_lists(spark, root, ENTRIES).orderBy("position").collect()
     assert [r.value for r in got] == ["4", "3", "2", "1", "0"]
+
+
+def test_topic_and_control_history_resume_from_saved_positions(spark, scratch):
+    # Made-up messages and control lines.
+    messages_schema = "topic string, partition int, offset long, msg_key string, value string, produced_at timestamp_ntz"
+    tables = f"{scratch}/tables"
+    for i, word in enumerate(["red", "blue"]):
+        _write(spark, [("meter-feed", 0, i, "m", word, T0), ("ops-feed", 0, i, "m", word, T0)], messages_schema,
+               f"{tables}/messages.parquet")
+        _write(spark, [(i, T0 + dt.timedelta(hours=i), f"key,{word}")], LINES, f"{tables}/keyword_lines.parquet")
+        landed = messages.land_message_topic(spark, tables, f"{scratch}/topic").orderBy("offset").collect()
+        ranges = streams.keyword_validity_ranges(spark, tables, f"{scratch}/history").orderBy("valid_from").collect()
+    assert [tuple(r) for r in landed] == [(0, 0, "red"), (0, 1, "blue")]
+    later = T0 + dt.timedelta(hours=1)
+    assert [tuple(r) for r in ranges] == [(0, "red", T0, later), (1, "blue", later, None)]
+
+
+def test_text_files_keep_odd_source_names_and_empty_lines(spark, scratch):
+    # Made-up source names that look like numbers, or hold characters that paths escape.
+    names = ["a+b.txt", "a b.txt", "50%.txt", "a:b=c.txt", "007", "2026-01-02"]
+    rows = [(10 * i + n, name, T0, text) for i, name in enumerate(names) for n, text in enumerate(["x", "", "y\r", "x"])]
+    _write(spark, rows, ORDER_LINES, f"{scratch}/item_lines.parquet")
+    got = orders.order_file_roundtrip(spark, scratch)
+    assert {tuple(r) for r in got.collect()} == {(s, i % 10 + 1, line) for i, s, _, line in rows}
