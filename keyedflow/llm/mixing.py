@@ -9,8 +9,8 @@ from keyedflow.llm.staging import staged
 
 MAX_REPEATS = 3
 WEIGHTS = (1, 2, 3)
-# Documents of one source and size class are counted in this many slices.
-SLICES = 16
+# Documents of one source and size class are counted in this many slices, so that many copies of one spread out.
+SLICES = 256
 
 
 def word_count(text: Column) -> Column:
