@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from keyedflow.llm.staging import staged
 
-# A search task compares at most about this many vectors with this many queries.
+# A search task compares at most about this many vectors with this many queries; more queries mean fewer copies of
+# the vectors.
 VECTORS_PER_TILE = 16384
-QUERIES_PER_TILE = 1024
+QUERIES_PER_TILE = 8192
 # Width of the error bound of an estimate, in standard deviations of a random rotation.
 BOUND = 3.0
 
