@@ -17,6 +17,8 @@ VECTORS_PER_TILE = 16384
 QUERIES_PER_TILE = 8192
 # Width of the error bound of an estimate, in standard deviations of a random rotation.
 BOUND = 3.0
+# Best estimates compared first, for each vector wanted.
+FIRST_COMPARED = 10
 
 
 def rotation(dimension: int, seed: int = 0) -> np.ndarray:
@@ -55,8 +57,8 @@ def search_tile(queries: pd.DataFrame, vectors: pd.DataFrame, k: int) -> pd.Data
     """The ``k`` nearest of a tile's vectors to each of its queries.
 
     Codes give an estimate of every inner product and a bound of its error.
-    Only vectors whose upper bound reaches the k-th best lower bound are
-    compared exactly.
+    The vectors with the best estimates are compared exactly, and then all whose
+    upper bound reaches the k-th best of these scores.
     """
     dimension = int(vectors["dimension"].iloc[0])
     ids = vectors["vec_id"].to_numpy()
@@ -68,14 +70,17 @@ def search_tile(queries: pd.DataFrame, vectors: pd.DataFrame, k: int) -> pd.Data
     error = (BOUND * norm * np.sqrt(np.maximum(1 - fit**2, 0)) / (fit * np.sqrt(max(dimension - 1, 1)))) \
         .astype(np.float32)
     turn = rotation(dimension)
+    pool = min(len(ids), k * FIRST_COMPARED)
     found = []
     for query, vector, length in zip(queries["vec_id"], queries["embedding"], queries["norm"]):
-        estimate = signs @ (vector @ turn).astype(np.float32) * scale
-        margin = error * np.float32(length)
         others = ids != query
-        lower = np.where(others, estimate - margin, -np.inf)
-        least = np.partition(lower, -k)[-k] if len(lower) > k else -np.inf
-        near = np.flatnonzero(others & (estimate + margin >= least))
+        estimate = np.where(others, signs @ (vector @ turn).astype(np.float32) * scale, -np.inf)
+        likely = np.argpartition(estimate, -pool)[-pool:]
+        first = np.where(others[likely], (exact[likely] * vector).sum(axis=1), -np.inf)
+        least = np.partition(first, -k)[-k] if pool > k else -np.inf
+        reach = estimate + error * np.float32(length) >= least
+        reach[likely] = True
+        near = np.flatnonzero(reach & others)
         scores = (exact[near] * vector).sum(axis=1)
         best = np.lexsort((ids[near], -scores))[:k]
         found.append(pd.DataFrame({"query_id": query, "vec_id": ids[near[best]], "score": scores[best]}))
