@@ -82,9 +82,6 @@ def counted_text_write(spark: SparkSession, data_dir: str, out: str | None = Non
     return spark.range(1).select(F.lit(written).cast("bigint").alias("lines_written"))
 
 
-# Expected rows of the jobs above as DuckDB SQL; the tests compare each job with its statement.
-
-
 def trending_words(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """Per day after the first, the ``n`` words whose use rose most against the day before."""
     lines = _lines(spark, data_dir, "arrived_at", "line").withColumn("day", F.to_date("arrived_at"))
@@ -99,6 +96,29 @@ def trending_words(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame
         .select("day", "rank", "word", "count", "previous", "rise")
 
 
+def word_pair_affinity(spark: SparkSession, data_dir: str, least_lines: int = 5) -> DataFrame:
+    """Pairs of words that at least ``least_lines`` lines share, and how far beyond chance (``lift``).
+
+    A line gives each pair of its own words once, so the work grows with the
+    lines and their lengths. Counting starts where the pairs are made.
+    """
+    lines = _lines(spark, data_dir)
+    words = F.array_sort(F.array_distinct(F.filter(split_fields(F.col("line")), lambda word: word != "")))
+    split = lines.select(words.alias("words"))
+    first = split.select("words", F.posexplode("words").alias("place", "word_a"))
+    pairs = first.select("word_a", F.explode(F.expr("slice(words, place + 2, size(words))")).alias("word_b")) \
+        .groupBy("word_a", "word_b").agg(F.count(F.lit(1)).alias("lines")).where(F.col("lines") >= least_lines)
+    single = split.select(F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n")) \
+        .where(F.col("n") >= least_lines)
+    everything = lines.select(F.count(F.lit(1))).scalar()
+    counted = pairs.join(single.select(F.col("word").alias("word_a"), F.col("n").alias("a")), "word_a") \
+        .join(single.select(F.col("word").alias("word_b"), F.col("n").alias("b")), "word_b")
+    lift = F.col("lines").cast("double") * everything / (F.col("a").cast("double") * F.col("b"))
+    return counted.select("word_a", "word_b", "lines", lift.alias("lift"))
+
+
+# Expected rows of the jobs above as DuckDB SQL; the tests compare each job with its statement.
+
 _TOKENS = f"SELECT line_id, unnest({split_sql('line')}) AS word FROM text_lines"
 
 WORD_COUNT_SQL = f"SELECT word, count(*) AS count FROM ({_TOKENS}) GROUP BY word"
@@ -130,3 +150,14 @@ rises AS (
 SELECT day, CAST(rank AS INTEGER) AS rank, word, count, previous, rise
 FROM (SELECT *, row_number() OVER (PARTITION BY day ORDER BY rise DESC, word) AS rank FROM rises WHERE rise > 0)
 WHERE rank <= 10"""
+
+
+WORD_PAIR_AFFINITY_SQL = f"""WITH tokens AS (
+  SELECT DISTINCT id, word FROM (
+    SELECT id, unnest({split_sql('line')}) AS word FROM (SELECT row_number() OVER () AS id, line FROM text_lines))
+  WHERE word <> ''),
+single AS (SELECT word, count(*) AS n FROM tokens GROUP BY word),
+pairs AS (SELECT a.word AS word_a, b.word AS word_b, count(*) AS lines
+          FROM tokens a JOIN tokens b ON a.id = b.id AND a.word < b.word GROUP BY ALL HAVING count(*) >= 5)
+SELECT word_a, word_b, lines, CAST(lines AS DOUBLE) * (SELECT count(*) FROM text_lines) / (CAST(a.n AS DOUBLE) * b.n) AS lift
+FROM pairs JOIN single a ON a.word = word_a JOIN single b ON b.word = word_b"""
