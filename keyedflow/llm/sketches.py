@@ -12,6 +12,8 @@ Everything here is built from column expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,15 +25,46 @@ TABLES = 3
 # Ranges of ids that find the document after each; each range is sorted by one task.
 MAX_RANGES = 1000
 ROWS_PER_RANGE = 5000
+# A word ends after white space or punctuation, and after every letter of scripts written without spaces.
+# The first test is quick and spares most letters the second.
+WORD_END = (r"(?<=[^a-zA-Z])"
+            r"(?<=[\s\p{P}\p{IsIdeographic}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])")
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def short_paragraphs(line: Column) -> Column:
+    """Cut a line after every word whose hash is the lowest among the four words before it and the three after.
+
+    The words around a cut decide it alone, so an edit changes only the
+    paragraphs near it, wherever they stand in the line.
+    """
+    def cut(words: Column, hashes: Column) -> Column:
+        # Lowest of eight neighbours from each word on, by doubling.
+        lowest = hashes
+        for step in (1, 2, 4):
+            lowest = _with(lowest, lambda low: F.zip_with(
+                low, F.slice(low, step + 1, F.size(low)), lambda own, later: F.least(own, later)))
+        ends = F.zip_with(F.slice(hashes, 5, F.size(hashes)), lowest, lambda own, low: own <= low)
+        marked = F.zip_with(words, F.concat(F.array_repeat(F.lit(False), 4), ends),
+                            lambda word, end: F.when(end, F.concat(word, F.lit("\n"))).otherwise(word))
+        return F.split(F.array_join(marked, ""), "\n")
+
+    return _with(F.split(line, WORD_END), lambda words: _with(
+        F.transform(words, lambda word: F.xxhash64(word)), lambda hashes: cut(words, hashes)))
 
 
 def paragraph_digests(text: Column) -> Column:
-    """Digest of every different line of ``text``.
+    """Digest of every different short paragraph of ``text``; none reaches over a line break.
 
     The upper 40 bits are a hash of the line, the lower 24 a check of them, so
     that a mix of several digests is not taken for one.
     """
-    hashed = F.transform(F.array_distinct(F.split(text, "\n")), lambda line: F.shiftrightunsigned(F.xxhash64(line), 24))
+    paragraphs = F.flatten(F.transform(F.array_distinct(F.split(text, "\n")), short_paragraphs))
+    hashed = F.transform(paragraphs, lambda paragraph: F.shiftrightunsigned(F.xxhash64(paragraph), 24))
     return F.array_distinct(F.transform(hashed, lambda h: F.shiftleft(h, 24).bitwiseOR(_check(h))))
 
 
@@ -71,15 +104,18 @@ def difference(a: Column, b: Column, most: Column) -> Column:
 
     ``most`` is the largest possible number of them.
     """
-    start = F.struct(F.zip_with(a, b, lambda x, y: x.bitwiseXOR(y)).alias("cells"),
-                     F.array().cast("array<bigint>").alias("found"))
+    def state_of(cells: Column, found: Column) -> Column:
+        return F.struct(cells.alias("cells"), found.alias("found"),
+                        F.array_distinct(F.filter(cells, _is_digest)).alias("alone"))
 
     def peel(state: Column, _: Column) -> Column:
-        alone = F.filter(state["cells"], _is_digest)
-        return F.when(F.size(alone) == 0, state).otherwise(F.transform(F.slice(alone, 1, 1), lambda digest: F.struct(
-            _toggle(state["cells"], digest).alias("cells"),
-            F.concat(state["found"], F.array(digest)).alias("found")))[0])
+        # All lone digests leave at once, so a few steps do the work and the others cost nothing.
+        return F.when(F.size(state["alone"]) == 0, state).otherwise(_with(
+            F.aggregate(state["alone"], state["cells"], _toggle),
+            lambda cells: state_of(cells, F.concat(state["found"], state["alone"]))))
 
+    start = _with(F.zip_with(a, b, lambda x, y: x.bitwiseXOR(y)),
+                  lambda cells: state_of(cells, F.array().cast("array<bigint>")))
     steps = F.array_repeat(F.lit(0), F.least(most, F.lit(TABLES * TABLE_CELLS)))
     end = F.aggregate(steps, start, peel)
     return F.transform(F.array(end), lambda s: F.when(~F.exists(s["cells"], lambda c: c != 0), s["found"]))[0]

@@ -148,6 +148,20 @@ def test_sketches_recover_all_differences(spark):
     assert {r.pair: r.differing for r in sketches.count_differences(df).collect()} == {p[0]: p[3] for p in pairs}
 
 
+def test_half_of_a_single_line_is_recognised(spark):
+    kept, old, new = words(1, 200), words(2, 200), words(3, 200)
+    # Made-up text without spaces.
+    signs = ["".join(map(chr, random.Random(seed).choices(range(0x4E00, 0x9FA0), k=200))) for seed in (4, 5, 6)]
+    pairs = [(0, f"{kept} {old}", f"{kept} {new}"), (1, f"{old} {kept}", f"{new} {kept}"), (2, old, new),
+             (3, signs[0] + signs[1], signs[0] + signs[2])]
+    df = spark.createDataFrame(pairs, "pair long, x string, y string") \
+        .withColumn("a", sketches.paragraph_digests(F.col("x"))).withColumn("b", sketches.paragraph_digests(F.col("y")))
+    near = sketches.likeness(F.col("differing"), F.col("a"), F.col("b")).alias("near")
+    got = {r.pair: r.near for r in df.join(sketches.count_differences(df), "pair").select("pair", near).collect()}
+    assert got[2] == 0
+    assert all(0.2 < got[i] < 0.45 for i in (0, 1, 3))
+
+
 def test_the_next_text_wraps_round(spark):
     df = spark.createDataFrame([(50, "c"), (-3, "a"), (7, "b")], "doc_id long, text string")
     assert {r.text: r.next_text for r in sketches.with_next_text(df).collect()} == {"a": "b", "b": "c", "c": "a"}
