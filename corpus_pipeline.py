@@ -30,16 +30,26 @@ def keep_first_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
                            .cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Give each row a ``row_key`` of its own; a doc_id may be null or repeated. Written, so that the keys stay the same."""
+    return staged(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed")
+
+
 def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near-copies."""
-    first = simhash.near_copies(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """Keep one document of every group of near-copies: the one with the smallest id, a null id last."""
+    rows = _keyed(docs)
+    groups = simhash.near_copies(rows.select(F.col("row_key").alias("doc_id"), "text")) \
+        .select(F.col("doc_id").alias("row_key"), "component_id")
+    first = rows.select("row_key", "doc_id").join(groups, "row_key").groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first")).select("first.row_key")
+    return rows.join(first, "row_key", "left_semi").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out documents so that each source comes near its share of all words."""
-    copies = mixing.mix(docs).where("copies > 0").select("doc_id", "copies")
-    return docs.join(copies, "doc_id").withColumn("copy", F.explode(F.expr("sequence(1, copies)"))) \
+    rows = _keyed(docs)
+    copies = mixing.mix(rows, carried=("row_key",)).where("copies > 0").select("row_key", "copies")
+    return rows.join(copies, "row_key").withColumn("copy", F.explode(F.expr("sequence(1, copies)"))) \
         .select(*docs.columns)
 
 

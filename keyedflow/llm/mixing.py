@@ -69,7 +69,10 @@ def systematic_copies(rows: DataFrame, group: str, order: list[str], expected: s
         .select(*rows.columns, "copies")
 
 
-def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS, seed: int = 0) -> DataFrame:
+def mix(
+    docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS, seed: int = 0,
+    carried: tuple[str, ...] = (),
+) -> DataFrame:
     """How often a mix of all sources takes each document.
 
     Takes ``doc_id, text, source``. Returns ``doc_id, size, source_size,
@@ -77,9 +80,10 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int =
     are sampled in order of size, so the words taken come near the target.
     Documents without words are taken at their source's rate; a source
     without words has target 0 and is not taken. Rows that repeat a doc_id
-    are sampled on their own; runs with one seed agree.
+    are sampled on their own; runs with one seed agree. The columns
+    ``carried`` are returned too, so that such rows can be told apart.
     """
-    sizes = staged(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
+    sizes = staged(docs.select("doc_id", *carried, "source", word_count(F.col("text")).alias("size")), "sizes")
     targets = source_targets(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), weights, max_repeats)
     targets = targets.withColumnRenamed("source", "source_of").withColumn(
         "expected", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
@@ -88,4 +92,4 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int =
     # Sizes within about 4% are one class.
     rated = rated.withColumn("class", F.floor(F.log(F.col("size") + 1.0) * 25))
     return systematic_copies(rated, "source", ["class", "size", "doc_id"], "expected", seed) \
-        .select("doc_id", "size", "source_size", "target", "copies")
+        .select("doc_id", *carried, "size", "source_size", "target", "copies")

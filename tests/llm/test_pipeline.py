@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import random
+from collections import Counter
+
 import corpus_pipeline
+from keyedflow.llm.mixing import MAX_REPEATS
 
 
 def test_pipeline_stages_keep_the_columns_of_documents(spark, data_root):
@@ -15,3 +19,27 @@ def test_pipeline_stages_keep_the_columns_of_documents(spark, data_root):
         assert docs.count() > 0, name
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, f"{data_root}/odd")
     assert packed.select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
+
+
+def test_null_and_repeated_ids_pass_every_stage(spark):
+    def text(seed: int) -> str:
+        rng = random.Random(seed)
+        return " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(60))
+
+    # Made-up rows: two without an id, three that share one, a copy of a text without an id, and plain ones.
+    ids = [None, None, 7, 7, 7, 8, *range(100, 130)]
+    texts = [text(i) for i in range(len(ids))]
+    texts[5] = texts[0]
+    rows = [(i, t, "en", "web", len(t)) for i, t in zip(ids, texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    stages = dict(corpus_pipeline.STAGES)
+    for name in ("language ID", "line dedup"):
+        docs = stages[name](spark, docs, "").cache()
+        assert Counter(r.doc_id for r in docs.collect()) == Counter(ids), name
+    docs = stages["near-copies"](spark, docs, "").cache()
+    assert Counter(r.text for r in docs.collect()) == Counter(set(texts))
+    assert Counter(r.doc_id for r in docs.collect()) == Counter(ids[1:])
+    docs = stages["source mix"](spark, docs, "").cache()
+    taken = Counter(r.text for r in docs.collect())
+    assert set(taken) == set(texts) and max(taken.values()) <= MAX_REPEATS
+    assert stages["packing"](spark, docs, "").count() == docs.count()
