@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyedflow.llm import chats, languages, lines, mixing, nearest, packing, passages, shards, simhash, sketches
+from keyedflow.llm import archives, chats, languages, lines, mixing, nearest, packing, passages, shards, simhash, sketches
 from keyedflow.llm.staging import staged
+from keyedflow.session import work_dir
 from keyedflow.sources.tables import read_table
 
 SHARDS = 40
@@ -104,3 +105,16 @@ def find_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every piece of text that two or more documents share."""
     return passages.repeated_passages(read_table(spark, data_dir, "documents", "doc_id", "text"))
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to web archives, read these back, and return what the merged index says of every page.
+
+    The table doesn't tell when a page was captured; its number stands in for the second.
+    """
+    folder = work_dir(spark, "archives")
+    pages = read_table(spark, data_dir, "pages", "page_id", "url", "html")
+    archives.write_archives(pages.withColumn("captured", F.timestamp_seconds(F.pmod("page_id", F.lit(1 << 31)))), folder)
+    return archives.capture_histories(archives.read_index(spark, folder)).select(
+        F.expr("try_cast(record_id as bigint)").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast("bigint").alias("refers_to"), "url_key", "captured", "span")
