@@ -11,15 +11,17 @@ import hashlib
 from collections.abc import Iterator
 from datetime import datetime, timezone
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from keyedflow.llm.staging import staged
 
 # Payloads from this size on are stored once.
 LEAST_SHARED_BYTES = 1000
-# Size of one archive file; it is read back whole by one task.
+# Payloads in one archive file; it is read back whole by one task.
 ARCHIVE_BYTES = 32 << 20
 # Index entries that one merging task holds.
 ENTRIES_PER_RANGE = 50_000
@@ -47,18 +49,24 @@ def url_key(url: Column) -> Column:
     return F.coalesce(F.concat(F.array_join(F.reverse(F.split(host, r"\.")), ","), F.lit(")"), rest), F.lit(""))
 
 
-def _with_originals(pages: DataFrame) -> tuple[DataFrame, int]:
-    """Add ``original``: the greatest id of the pages with the same large payload, null for that page and small ones.
+@F.arrow_udf(T.LongType())
+def _archive_number(sizes: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Number a task's archives: each takes the next records up to ARCHIVE_BYTES."""
+    before = 0
+    for batch in sizes:
+        upto = np.cumsum(batch.to_numpy()) + before
+        before = int(upto[-1]) if len(upto) else before
+        yield pa.array(upto // ARCHIVE_BYTES, pa.int64())
 
-    Also returns the size of all payloads with some room for headers.
-    """
+
+def _with_originals(pages: DataFrame) -> DataFrame:
+    """Add ``original``: the greatest id of the pages with the same large payload, null for that page and small ones."""
     known = staged(pages.select("page_id", "digest", "bytes"), "payloads")
     shared = known.where(F.col("bytes") >= LEAST_SHARED_BYTES).groupBy("digest").agg(
         F.max("page_id").alias("original"), F.min("page_id").alias("least")).where("least < original")
     copies = known.join(shared.drop("least"), "digest").where("page_id < original") \
         .select("page_id", "digest", "original").distinct()
-    total = known.agg(F.coalesce(F.sum(F.col("bytes") + 1000), F.lit(0))).first()[0]
-    return pages.join(copies, ["page_id", "digest"], "left"), total
+    return pages.join(copies, ["page_id", "digest"], "left")
 
 
 def write_archives(pages: DataFrame, folder: str) -> None:
@@ -69,12 +77,12 @@ def write_archives(pages: DataFrame, folder: str) -> None:
     or more, the one with the greatest ``page_id`` is stored as a response, the
     others as revisits that refer to it. Repeated ids give a record each; a
     page with a null id is stored, but never shares its payload. Each archive
-    is sorted by address, time and id.
+    is sorted by address, time and id. Pages are archived where they are read,
+    unless the list of copies is too large to send there.
     """
     html = F.coalesce("html", F.lit(""))
     sized = pages.select("page_id", "url", "captured", html.alias("html"), F.sha1(html.cast("binary")).alias("digest"),
                          F.octet_length(html).cast("bigint").alias("bytes"))
-    typed, total = _with_originals(sized)
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), "bytes", F.lit(END))
     revisit = F.col("original").isNotNull()
     block = F.when(revisit, http).otherwise(F.concat(http, "html"))
@@ -90,9 +98,10 @@ def write_archives(pages: DataFrame, folder: str) -> None:
         F.concat(F.lit("WARC-Payload-Digest: sha1:"), "digest"),
         F.lit("Content-Type: application/http;msgtype=response"), F.concat(F.lit("Content-Length: "), F.octet_length(block)))
     # Each record ends with two line breaks, which the text writer puts after every row.
-    typed.repartition(1 + total // ARCHIVE_BYTES, "page_id", "digest") \
-        .sortWithinPartitions(url_key(F.col("url")), "captured", F.col("page_id").cast("string")) \
-        .select(F.concat(headers, F.lit(END), block).alias("value")).write.option("lineSep", END).text(folder)
+    numbered = _with_originals(sized).withColumn("number", _archive_number.asNondeterministic()("bytes"))
+    numbered.sortWithinPartitions("number", url_key(F.col("url")), "captured", F.col("page_id").cast("string")) \
+        .select("number", F.concat(headers, F.lit(END), block).alias("value")) \
+        .write.partitionBy("number").option("lineSep", END).text(folder)
 
 
 def read_records(content: bytes) -> Iterator[tuple[int, dict[bytes, bytes], memoryview, memoryview]]:

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyedflow.llm import archives, chats, languages, lines, mixing, nearest, packing, passages, shards, simhash, sketches
-from keyedflow.llm.staging import staged
+from keyedflow.llm import archives, chats, languages, lines, mixing, nearest, packing, passages, shards, simhash
 from keyedflow.session import work_dir
 from keyedflow.sources.tables import read_table
 
@@ -60,37 +59,6 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack(packing.token_pieces(read_table(spark, data_dir, "documents", "doc_id", "text")))
 
 
-def compare_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprint every document and a version whose second half comes from the next document.
-
-    ``near_edited`` and ``near_next`` tell which share of the paragraphs the
-    document has in common with that version and with the next document.
-    """
-    docs = read_table(spark, data_dir, "documents", "doc_id", "text").fillna("", "text")
-    half = F.floor(F.length("text") / 2).cast("int")
-    edited = F.concat(F.expr("left(text, length(text) - cast(floor(length(text) / 2) as int))"),
-                      F.substring("next_text", F.lit(1), half))
-    versions = sketches.with_next_text(docs).select(
-        "doc_id", F.length("text").cast("bigint").alias("n_chars"), "text", "next_text", edited.alias("edited"))
-    versions = staged(versions.select(
-        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
-        sketches.paragraph_digests(F.col("text")).alias("own"),
-        sketches.paragraph_digests(F.col("edited")).alias("changed"),
-        sketches.paragraph_digests(F.col("next_text")).alias("next")), "versions")
-    pairs = versions.select((F.col("doc_id") * 2).alias("pair"), F.col("own").alias("a"), F.col("changed").alias("b")) \
-        .unionByName(versions.select((F.col("doc_id") * 2 + 1).alias("pair"), F.col("own").alias("a"),
-                                     F.col("next").alias("b")))
-    counts = sketches.count_differences(pairs).groupBy(F.expr("pair div 2").alias("doc_id")).agg(
-        F.max(F.when(F.col("pair") % 2 == 0, F.col("differing"))).alias("from_edited"),
-        F.max(F.when(F.col("pair") % 2 != 0, F.col("differing"))).alias("from_next"))
-    return versions.join(counts, "doc_id").select(
-        "doc_id", "n_chars", "edited_sha256",
-        sketches.as_text(sketches.sketch(F.col("own"))).alias("fingerprint"),
-        sketches.as_text(sketches.sketch(F.col("changed"))).alias("edited_fingerprint"),
-        sketches.likeness(F.col("from_edited"), F.col("own"), F.col("changed")).alias("near_edited"),
-        sketches.likeness(F.col("from_next"), F.col("own"), F.col("next")).alias("near_next"))
-
-
 def render_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training text of every logged conversation that is not the beginning of another."""
     return chats.render(chats.longest_conversations(read_table(spark, data_dir, "conversations")))

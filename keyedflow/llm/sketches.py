@@ -5,7 +5,7 @@ exclusive-or of the paragraph digests that hash to it. Subtracting two
 sketches cancels the paragraphs both texts have. A cell left with one digest
 reveals it, and taking that digest out of its other cells reveals more, until
 all cells are empty. Too many differences leave no such cell; the digests are
-then spread over four times as many cells, as often as it takes.
+then spread over more cells, as often as it takes.
 
 Everything here is built from column expressions.
 """
@@ -14,17 +14,21 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from keyedflow.llm.staging import staged
-
 # Every digest has one cell in each of three tables of so many cells.
 TABLE_CELLS = 16
 TABLES = 3
-# Ranges of ids that find the document after each; each range is sorted by one task.
-MAX_RANGES = 1000
-ROWS_PER_RANGE = 5000
+# With fewer empty cells than this, a difference holds too many digests to be told apart.
+LEAST_EMPTY = 5
+# Where one sketch doesn't do, several share the digests, each with as many as it mostly tells apart. One that can't is
+# drawn anew with other tables.
+RETRY_TABLES = (8, 16, 16)
+EASY_LOAD = 11
+DEAL = 8
+# Where all that fails, the digests are dealt to twice as many sketches, at most so many times.
+RETRIES = 12
 # A word ends after white space or punctuation, and after every letter of scripts written without spaces.
 # The first test is quick and spares most letters the second.
 WORD_END = (r"(?<=[^a-zA-Z])"
@@ -36,35 +40,23 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def short_paragraphs(line: Column) -> Column:
-    """Cut a line after every word whose hash is the lowest among the four words before it and the three after.
-
-    The words around a cut decide it alone, so an edit changes only the
-    paragraphs near it, wherever they stand in the line.
-    """
-    def cut(words: Column, hashes: Column) -> Column:
-        # Lowest of eight neighbours from each word on, by doubling.
-        lowest = hashes
-        for step in (1, 2, 4):
-            lowest = _with(lowest, lambda low: F.zip_with(
-                low, F.slice(low, step + 1, F.size(low)), lambda own, later: F.least(own, later)))
-        ends = F.zip_with(F.slice(hashes, 5, F.size(hashes)), lowest, lambda own, low: own <= low)
-        marked = F.zip_with(words, F.concat(F.array_repeat(F.lit(False), 4), ends),
-                            lambda word, end: F.when(end, F.concat(word, F.lit("\n"))).otherwise(word))
-        return F.split(F.array_join(marked, ""), "\n")
-
-    return _with(F.split(line, WORD_END), lambda words: _with(
-        F.transform(words, lambda word: F.xxhash64(word)), lambda hashes: cut(words, hashes)))
-
-
 def paragraph_digests(text: Column) -> Column:
     """Digest of every different short paragraph of ``text``; none reaches over a line break.
 
-    The upper 40 bits are a hash of the line, the lower 24 a check of them, so
-    that a mix of several digests is not taken for one.
+    A paragraph ends with its line, or after a word whose hash says so: one
+    word in sixteen. These cuts move with the words, so an edit changes only the
+    paragraphs that it touches. Every 64th word also ends one, for texts that
+    repeat a few words.
+
+    The upper 40 bits are a hash of the paragraph, the lower 24 a check of
+    them, so that a mix of several digests is not taken for one.
     """
-    paragraphs = F.flatten(F.transform(F.array_distinct(F.split(text, "\n")), short_paragraphs))
-    hashed = F.transform(paragraphs, lambda paragraph: F.shiftrightunsigned(F.xxhash64(paragraph), 24))
+    def cut(word: Column, place: Column) -> Column:
+        ends = (F.shiftrightunsigned(F.xxhash64(word), 24) % 16 == 0) | (place % 64 == 63)
+        return F.when(ends, F.concat(word, F.lit("\n"))).otherwise(word)
+
+    paragraphs = F.split(F.array_join(F.transform(F.split(text, WORD_END), cut), ""), "\n")
+    hashed = F.transform(F.array_distinct(paragraphs), lambda paragraph: F.shiftrightunsigned(F.xxhash64(paragraph), 24))
     return F.array_distinct(F.transform(hashed, lambda h: F.shiftleft(h, 24).bitwiseOR(_check(h))))
 
 
@@ -76,30 +68,29 @@ def _is_digest(cell: Column) -> Column:
     return (cell != 0) & (_check(F.shiftrightunsigned(cell, 24)) == cell.bitwiseAND(F.lit(0xFFFFFF)))
 
 
-def _cells_of(digest: Column) -> Column:
+def _cells_of(digest: Column, table: int, seed: int) -> Column:
     """The digest's cell in each table, as one number with a bit for every cell."""
-    spread = F.xxhash64(digest, F.lit(1))
+    spread = F.xxhash64(digest, F.lit(seed))
     bits = [F.call_function("shiftleft", F.lit(1).cast("bigint"), (F.shiftrightunsigned(spread, 16 * t).bitwiseAND(
-        F.lit(TABLE_CELLS - 1)) + t * TABLE_CELLS).cast("int")) for t in range(TABLES)]
+        F.lit(table - 1)) + t * table).cast("int")) for t in range(TABLES)]
     return bits[0].bitwiseOR(bits[1]).bitwiseOR(bits[2])
 
 
-def _toggle(cells: Column, digest: Column) -> Column:
+def _toggle(table: int, seed: int) -> Callable[[Column, Column], Column]:
     """Put a digest into its cells, or take it out."""
-    # A one-element array computes the digest's cells once.
-    return F.transform(
-        F.array(_cells_of(digest)),
-        lambda places: F.transform(cells, lambda cell, i: F.when(
-            F.call_function("shiftrightunsigned", places, i).bitwiseAND(F.lit(1)) == 1, cell.bitwiseXOR(digest)).otherwise(cell)),
-    )[0]
+    def toggle(cells: Column, digest: Column) -> Column:
+        return _with(_cells_of(digest, table, seed), lambda places: F.transform(cells, lambda cell, i: F.when(
+            F.call_function("shiftrightunsigned", places, i).bitwiseAND(F.lit(1)) == 1, cell.bitwiseXOR(digest)).otherwise(cell)))
+
+    return toggle
 
 
-def sketch(digests: Column) -> Column:
-    """Cells of a set of digests."""
-    return F.aggregate(digests, F.array_repeat(F.lit(0).cast("bigint"), TABLES * TABLE_CELLS), _toggle)
+def sketch(digests: Column, table: int = TABLE_CELLS, seed: int = 1) -> Column:
+    """Cells of a set of digests: three tables of ``table`` cells each."""
+    return F.aggregate(digests, F.array_repeat(F.lit(0).cast("bigint"), TABLES * table), _toggle(table, seed))
 
 
-def difference(a: Column, b: Column, most: Column) -> Column:
+def difference(a: Column, b: Column, most: Column, table: int = TABLE_CELLS, seed: int = 1) -> Column:
     """The digests that only one of two sketches holds, or null if they can't all be recovered.
 
     ``most`` is the largest possible number of them.
@@ -111,43 +102,48 @@ def difference(a: Column, b: Column, most: Column) -> Column:
     def peel(state: Column, _: Column) -> Column:
         # All lone digests leave at once, so a few steps do the work and the others cost nothing.
         return F.when(F.size(state["alone"]) == 0, state).otherwise(_with(
-            F.aggregate(state["alone"], state["cells"], _toggle),
+            F.aggregate(state["alone"], state["cells"], _toggle(table, seed)),
             lambda cells: state_of(cells, F.concat(state["found"], state["alone"]))))
 
     start = _with(F.zip_with(a, b, lambda x, y: x.bitwiseXOR(y)),
                   lambda cells: state_of(cells, F.array().cast("array<bigint>")))
-    steps = F.array_repeat(F.lit(0), F.least(most, F.lit(TABLES * TABLE_CELLS)))
+    steps = F.array_repeat(F.lit(0), F.least(most, F.lit(TABLES * table)))
     end = F.aggregate(steps, start, peel)
     return F.transform(F.array(end), lambda s: F.when(~F.exists(s["cells"], lambda c: c != 0), s["found"]))[0]
 
 
-def count_differences(pairs: DataFrame) -> DataFrame:
-    """How many digests differ between the two sets ``a`` and ``b`` of each pair.
+def _differing_in(a: Column, b: Column, sketches: Column) -> Column:
+    """Number of digests in only one of two sets, from ``sketches`` pairs of sketches; null if one can't be told."""
+    def dealt(sets: Column, parts: Column, shift: int) -> Column:
+        return F.transform(F.sequence(F.lit(0), parts - 1), lambda part: F.struct(*(F.filter(
+            sets[name], lambda d: F.shiftrightunsigned(F.xxhash64(d, sketches), shift) % parts == part).alias(name) for name in "ab")))
 
-    ``pairs`` has ``pair`` (a unique bigint), ``a`` and ``b``. Returns ``pair,
-    differing``. Pairs that one sketch can't tell apart are retried with their
-    digests dealt to four sketches each, then sixteen, until all succeed.
+    # Two steps of dealing take few looks at each digest.
+    heaps = dealt(F.struct(a.alias("a"), b.alias("b")), F.ceil(sketches / DEAL).cast("int"), 32)
+    pairs = F.flatten(F.transform(heaps, lambda heap: dealt(heap, F.least(sketches, F.lit(DEAL)), 1)))
+    counts = F.transform(pairs, lambda pair: F.coalesce(*(F.array_size(difference(
+        sketch(pair["a"], table, seed), sketch(pair["b"], table, seed), F.lit(TABLES * table), table, seed))
+        for seed, table in enumerate(RETRY_TABLES, 2))))
+    return F.aggregate(counts, F.lit(0), lambda total, count: total + count)
+
+
+def count_differences(a: Column, b: Column, sketch_a: Column, sketch_b: Column) -> Column:
+    """How many digests are in only one of the sets ``a`` and ``b``, which have the given sketches.
+
+    Where the difference of the sketches has empty cells enough to be told
+    apart, its digests are counted. Otherwise, and where this fails, the
+    digests are dealt to as many sketches as hold them with ease, then to
+    twice as many, until all are told apart.
     """
-    todo = pairs.select("pair", F.lit(0).cast("bigint").alias("deal"), "a", "b")
-    done = None
-    level = 0
-    while True:
-        most = F.size("a") + F.size("b")
-        tried = staged(todo.withColumn("differing", F.size(difference(sketch(F.col("a")), sketch(F.col("b")), most))),
-                       "differences")
-        good = tried.where("differing is not null").select("pair", "differing")
-        done = good if done is None else done.unionByName(good)
-        failed = tried.where("differing is null")
-        if failed.isEmpty():
-            return done.groupBy("pair").agg(F.sum("differing").alias("differing"))
-        each = failed.select("pair", "deal", F.explode(F.concat(
-            F.transform("a", lambda d: F.struct(d.alias("digest"), F.lit(True).alias("in_a"))),
-            F.transform("b", lambda d: F.struct(d.alias("digest"), F.lit(False).alias("in_a"))))).alias("one"))
-        quarter = F.pmod(F.xxhash64("one.digest", F.lit(2 + level)), F.lit(4))
-        todo = each.groupBy("pair", (F.shiftleft("deal", 2) + quarter).alias("deal")).agg(
-            F.collect_list(F.when(F.col("one.in_a"), F.col("one.digest"))).alias("a"),
-            F.collect_list(F.when(~F.col("one.in_a"), F.col("one.digest"))).alias("b"))
-        level += 1
+    def larger(state: Column, _: Column) -> Column:
+        return F.when(state["differing"].isNotNull(), state).otherwise(F.struct(
+            (state["sketches"] * 2).alias("sketches"), _differing_in(a, b, state["sketches"]).alias("differing")))
+
+    both = F.size(a) + F.size(b)
+    empty = F.size(F.filter(F.zip_with(sketch_a, sketch_b, lambda x, y: x.bitwiseXOR(y)), lambda cell: cell == 0))
+    first = F.when(empty >= LEAST_EMPTY, F.array_size(difference(sketch_a, sketch_b, both)))
+    start = F.struct(F.greatest(F.lit(2), F.ceil(both / EASY_LOAD).cast("int")).alias("sketches"), first.alias("differing"))
+    return F.aggregate(F.array_repeat(F.lit(0), RETRIES), start, larger)["differing"]
 
 
 def likeness(differing: Column, a: Column, b: Column) -> Column:
@@ -158,24 +154,3 @@ def likeness(differing: Column, a: Column, b: Column) -> Column:
 
 def as_text(cells: Column) -> Column:
     return F.array_join(F.transform(cells, lambda c: F.lpad(F.hex(c), 16, "0")), "")
-
-
-def with_next_text(docs: DataFrame) -> DataFrame:
-    """Add ``next_text``, the text of the document with the next higher doc_id; the last gets the first's.
-
-    Texts move once, into ranges of ids. The first document of each range also
-    goes to the range before it.
-    """
-    ranges = max(1, min(MAX_RANGES, docs.count() // ROWS_PER_RANGE))
-    splits = docs.agg(F.percentile_approx("doc_id", [i / ranges for i in range(1, ranges)] or [0.5])).first()[0] or []
-    limits = F.array(*(F.lit(s) for s in sorted(set(splits)))).cast("array<bigint>")
-    place = F.size(F.filter(limits, lambda limit: limit < F.col("doc_id")))
-    placed = docs.withColumn("range", place).withColumn("guest", F.lit(False))
-    order = Window.partitionBy().orderBy("range")
-    firsts = placed.groupBy("range").agg(F.min("doc_id").alias("doc_id"))
-    firsts = firsts.select("doc_id", F.coalesce(F.lag("range").over(order), F.max("range").over(Window.partitionBy()))
-                           .alias("range"))
-    # At most MAX_RANGES rows.
-    guests = placed.drop("range", "guest").join(F.broadcast(firsts), "doc_id").withColumn("guest", F.lit(True))
-    following = F.lead("text").over(Window.partitionBy("range").orderBy("guest", "doc_id"))
-    return placed.unionByName(guests).withColumn("next_text", following).where("not guest").drop("range", "guest")

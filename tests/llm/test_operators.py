@@ -136,16 +136,25 @@ def test_near_copies_of_odd_texts(odd, none):
     assert simhash.near_copies(none).count() == 0
 
 
+def differing(df):
+    """``pair`` and the number of paragraphs that differ between ``x`` and ``y``, and their likeness."""
+    sets = df.select("pair", sketches.paragraph_digests(F.col("x")).alias("a"), sketches.paragraph_digests(F.col("y")).alias("b"))
+    sets = sets.withColumn("n", sketches.count_differences(
+        F.col("a"), F.col("b"), sketches.sketch(F.col("a")), sketches.sketch(F.col("b"))))
+    plain = F.size(F.array_except("a", "b")) + F.size(F.array_except("b", "a"))
+    return sets.select("pair", "n", plain.alias("plain"), sketches.likeness(F.col("n"), F.col("a"), F.col("b")).alias("near")).collect()
+
+
 def test_sketches_recover_all_differences(spark):
     rng = random.Random(1)
-    pairs = []
-    for i, size in enumerate([0, 1, 5, 30, 400]):
-        both, own, other = ([rng.getrandbits(60) for _ in range(size)] for _ in range(3))
-        text = ["\n".join(map(str, both + extra)) for extra in (own, other)]
-        pairs.append((i, *text, len(own) + len(other)))
-    df = spark.createDataFrame(pairs, "pair long, x string, y string, want int") \
-        .withColumn("a", sketches.paragraph_digests(F.col("x"))).withColumn("b", sketches.paragraph_digests(F.col("y")))
-    assert {r.pair: r.differing for r in sketches.count_differences(df).collect()} == {p[0]: p[3] for p in pairs}
+    # Texts that share lines and have up to 800 of their own, and null, empty and equal ones.
+    pairs = [(-1, "", ""), (-2, "", "a"), (-3, "a b\nc", "c\na b")]
+    for i, size in enumerate([1, 3, 5, 8, 12, 16, 20, 30, 400]):
+        both, own, other = ([str(rng.getrandbits(60)) for _ in range(size)] for _ in range(3))
+        pairs.append((i, "\n".join(both + own), "\n".join(both + other)))
+    rows = differing(spark.createDataFrame(pairs, "pair long, x string, y string"))
+    assert all(r.n == r.plain for r in rows) and len(rows) == len(pairs)
+    assert {r.pair: r.n for r in rows}[-3] == 0
 
 
 def test_half_of_a_single_line_is_recognised(spark):
@@ -154,19 +163,11 @@ def test_half_of_a_single_line_is_recognised(spark):
     signs = ["".join(map(chr, random.Random(seed).choices(range(0x4E00, 0x9FA0), k=200))) for seed in (4, 5, 6)]
     pairs = [(0, f"{kept} {old}", f"{kept} {new}"), (1, f"{old} {kept}", f"{new} {kept}"), (2, old, new),
              (3, signs[0] + signs[1], signs[0] + signs[2])]
-    df = spark.createDataFrame(pairs, "pair long, x string, y string") \
-        .withColumn("a", sketches.paragraph_digests(F.col("x"))).withColumn("b", sketches.paragraph_digests(F.col("y")))
-    near = sketches.likeness(F.col("differing"), F.col("a"), F.col("b")).alias("near")
-    got = {r.pair: r.near for r in df.join(sketches.count_differences(df), "pair").select("pair", near).collect()}
+    got = {r.pair: r.near for r in differing(spark.createDataFrame(pairs, "pair long, x string, y string"))}
     assert got[2] == 0
     assert all(0.2 < got[i] < 0.45 for i in (0, 1, 3))
 
 
-def test_the_next_text_wraps_round(spark):
-    df = spark.createDataFrame([(50, "c"), (-3, "a"), (7, "b")], "doc_id long, text string")
-    assert {r.text: r.next_text for r in sketches.with_next_text(df).collect()} == {"a": "b", "b": "c", "c": "a"}
-
-
 def test_a_passage_is_found_inside_other_texts(spark, odd, none):
     shared = words(77, 60)
     docs = [(i, f"{words(i, 80)} {shared} {words(100 + i, 80)}" if i < 3 else words(i, 200)) for i in range(12)]
