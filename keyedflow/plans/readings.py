@@ -17,10 +17,11 @@ from keyedflow.functions.fields import split_sql, whole_number_sql
 from keyedflow.operators import ordered, partitions, ranking
 from keyedflow.operators.buffered import full_groups
 from keyedflow.operators.keyed import keyed_process, new_maximum_step
+from keyedflow.operators.middles import exact_middles
 from keyedflow.operators.parsing import READING_LAYOUT, parse_lines, parse_valid, write_quarantine
 from keyedflow.session import work_dir
 from keyedflow.sources.lines import sequence
-from keyedflow.sources.tables import read_table
+from keyedflow.sources.tables import read_table, stored
 
 # Width of the line_id spans that split one key's lines across tasks
 # (about four million line ids per span).
@@ -169,6 +170,23 @@ def reading_hot_keys(spark: SparkSession, data_dir: str, n: int = 10) -> DataFra
     )
 
 
+def reading_outliers(spark: SparkSession, data_dir: str, times: int = 10, least_lines: int = 5) -> DataFrame:
+    """Readings far outside what is usual for their key, such as sensor faults.
+
+    A reading is one if its distance from the key's median is more than
+    ``times`` the middle of all such distances. Both are exact. Keys with fewer
+    than ``least_lines`` valid lines have no outliers.
+    """
+    rows = stored(valid_readings(spark, data_dir), "readings")
+    medians = exact_middles(rows, "key", "value").where(F.col("count") >= least_lines) \
+        .select("key", F.col("middle").cast("bigint").alias("median"))
+    distance = F.abs(F.col("value").cast("decimal(20,0)") - F.col("median").cast("decimal(20,0)"))
+    apart = rows.join(medians, "key").withColumn("distance", distance)
+    spreads = exact_middles(apart, "key", "distance").select("key", F.col("middle").alias("spread"))
+    return apart.join(spreads, "key").where(F.col("distance") > F.col("spread") * times) \
+        .select("line_id", "key", "value", "median")
+
+
 def reading_late_lines(spark: SparkSession, data_dir: str, max_lag_seconds: int = 60) -> DataFrame:
     """Lines that arrived more than ``max_lag_seconds`` after they were sent, with the lag."""
     lines = read_table(spark, data_dir, "reading_lines", "line_id", "line", "sent_at", "arrived_at")
@@ -355,3 +373,25 @@ g AS (SELECT key, line_id, line_id - lag(line_id) OVER (PARTITION BY key ORDER B
 SELECT key, count(*) AS lines, max(gap) AS max_gap,
        CASE WHEN max(gap) IS NOT NULL THEN arg_max(line_id, (coalesce(gap, -1), -line_id)) END AS gap_end_line_id
 FROM g GROUP BY key"""
+
+READING_OUTLIERS_SQL = f"""WITH {_PARSED_READINGS},
+medians AS (SELECT key, list_sort(list(value))[(count(*) + 1) // 2] AS median FROM valid GROUP BY key HAVING count(*) >= 5),
+apart AS (SELECT line_id, key, value, median, abs(value::HUGEINT - median) AS distance FROM valid JOIN medians USING (key)),
+spreads AS (SELECT key, list_sort(list(distance))[(count(*) + 1) // 2] AS spread FROM apart GROUP BY key)
+SELECT line_id, key, value, median FROM apart JOIN spreads USING (key) WHERE distance > 10 * spread"""
+
+# Each reading that doesn't rise starts a stretch; a running count of such starts numbers the stretches.
+RISING_READING_ALERTS_SQL = f"""WITH {_PARSED_READINGS},
+turns AS (SELECT *, coalesce(value <= lag(value) OVER (PARTITION BY key ORDER BY line_id), TRUE) AS turn FROM valid),
+numbered AS (SELECT *, count(*) FILTER (turn) OVER (PARTITION BY key ORDER BY line_id) AS stretch FROM turns)
+SELECT key, min(line_id) AS first_line_id, max(line_id) AS last_line_id, count(*) AS readings,
+       arg_min(value, line_id) AS first_value, arg_max(value, line_id) AS last_value
+FROM numbered GROUP BY key, stretch HAVING count(*) >= 4"""
+
+HOURLY_READING_REPORT_SQL = f"""WITH {_PARSED_READINGS},
+timed AS (SELECT key, value, r.arrived_at, date_trunc('hour', coalesce(r.sent_at, r.arrived_at)) AS hour_start
+          FROM valid JOIN reading_lines r USING (line_id)),
+marked AS (SELECT *, arrived_at >= hour_start + INTERVAL 70 MINUTE AS late FROM timed)
+SELECT key, hour_start, count(*) FILTER (NOT late) AS lines, coalesce(sum(value) FILTER (NOT late), 0)::BIGINT AS total,
+       count(*) FILTER (late) AS late_lines, coalesce(sum(value) FILTER (late), 0)::BIGINT AS late_total
+FROM marked GROUP BY key, hour_start"""

@@ -13,6 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from keyedflow.session import work_dir
+
 # Declared schemas of the feed tables, so streams never infer them.
 FEED_SCHEMAS: dict[str, T.StructType] = {
     "reading_lines": T.StructType([
@@ -69,6 +71,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *columns: str) ->
     return df.select(*columns) if columns else df
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder for intermediate tables and read it back, so that later steps don't compute it again."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def stream_table(
     spark: SparkSession,
     data_dir: str,

@@ -30,9 +30,9 @@ def merge_latest(current: DataFrame | None, batch: DataFrame, key: str, order: s
 
 def latest_snapshot(spark: SparkSession, table: str) -> DataFrame:
     """The newest complete snapshot of a versioned keyed table."""
-    versions = spark.read.parquet(table).select("version").distinct()
-    newest = versions.agg(F.max("version")).first()[0]
-    return spark.read.parquet(f"{table}/version={newest}")
+    # Lists the files without opening them.
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(table)
+    return spark.read.parquet(f"{table}/version={files.agg(F.max('version')).first()[0]}")
 
 
 def upsert_latest_stream(
