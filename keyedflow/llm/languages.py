@@ -61,12 +61,12 @@ class LanguageModel:
     heat: float = 1.0
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        """Most likely language and its score; ``und`` and 0 for a text without letters.
+        """Most likely language and its score; ``und`` and 0 for a text without letters or a model without languages.
 
         The score is the language's probability times the share of subwords
         seen in training, which is low for texts in none of the languages.
         """
-        if not text or not any(map(str.isalpha, text)):
+        if not self.languages or not text or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
         total, grams = np.zeros(len(self.languages) + 1), 0
         for block in subwords(text):
@@ -128,7 +128,7 @@ def fit(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> LanguageMod
     """Train on whole texts of up to ``documents`` rows per language, chosen by a hash of doc_id.
 
     Takes ``doc_id, text, lang``; rows with a null or empty text or no lang
-    are left out. Fails without any labelled row.
+    are left out. Without any labelled row the model knows no language.
     """
     known = labelled.where("doc_id is not null and lang is not null and length(text) > 0")
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
@@ -137,7 +137,7 @@ def fit(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> LanguageMod
     rows = known.join(F.broadcast(chosen.distinct()), "doc_id").select("doc_id", "text", "lang") \
         .orderBy(F.xxhash64("doc_id"), "doc_id").collect()
     if not rows:
-        raise ValueError("no labelled document to learn languages from")
+        return LanguageModel([], np.zeros((1, 1), np.float32))
     return train([row.text for row in rows], [row.lang for row in rows])
 
 

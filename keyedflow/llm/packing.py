@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -13,11 +14,15 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from keyedflow.llm.staging import staged
 
 SEQUENCE = 1024
 END_ID = 2
+END_MARK = "<|endoftext|>"
+LONG_WHITE = 100_000
+WHITE = re.compile(rf"\s{{{LONG_WHITE}}}")
 # Pieces that one packing task takes; more pieces make more tasks.
 PIECES_PER_PART = 100_000
 # How a text splits into words before byte pairs are merged.
@@ -30,13 +35,33 @@ def load_tokenizer(folder: str | None = None) -> tiktoken.Encoding:
     """Byte-pair tokenizer of ``byte_bpe_50k`` in ``folder`` (default: the variable TOKENIZER_DIR).
 
     Reads the rank file, which gives the same ids as the JSON file of that name
-    and encodes several times faster. Special tokens in a text are plain text.
+    and encodes several times faster. Special tokens in a text are plain text here.
     """
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     return tiktoken.Encoding("byte_bpe_50k", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
 
 
+class Encoder:
+    """Text to token ids, as ``tokenizers`` gives them with ``byte_bpe_50k.json`` and no special tokens added.
+
+    The faster encoder overflows its stack on very long white space and takes
+    the end mark for plain text; texts that hold either go to ``tokenizers``.
+    """
+
+    def __init__(self, folder: str | None = None) -> None:
+        self.folder = folder or os.environ["TOKENIZER_DIR"]
+        self.fast = load_tokenizer(self.folder).encode_ordinary
+        self.exact: Tokenizer | None = None
+
+    def __call__(self, text: str) -> list[int]:
+        if END_MARK not in text and (len(text) < LONG_WHITE or not WHITE.search(text)):
+            return self.fast(text)
+        if self.exact is None:
+            self.exact = Tokenizer.from_file(os.path.join(self.folder, "byte_bpe_50k.json"))
+        return self.exact.encode(text, add_special_tokens=False).ids
+
+
 def token_pieces(docs: DataFrame, sequence: int = SEQUENCE, tokenizer_dir: str | None = None) -> DataFrame:
     """Tokenise every document, add the end id, and cut those longer than a sequence.
 
@@ -45,7 +70,7 @@ def token_pieces(docs: DataFrame, sequence: int = SEQUENCE, tokenizer_dir: str |
     counts as empty and gives one piece with the end id alone.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = load_tokenizer(tokenizer_dir).encode_ordinary
+        encode = Encoder(tokenizer_dir)
         for batch in batches:
             rows, pieces, starts, lengths, sums = [], [], [], [], []
             for row, text in enumerate(batch.column(1).to_pylist()):

@@ -202,12 +202,12 @@ def test_bin_bound_is_never_above_a_packing():
     assert packing.least_bins([3 if n == 11 else 0 for n in range(21)], 20) == 3
 
 
-def test_rank_file_and_json_give_the_same_ids():
-    other = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    other.encode_special_tokens = True
-    encode = packing.load_tokenizer().encode_ordinary
-    for text in ("", "It's  two\n\n spaces \t", "naïve 日本語 🙂 <|endoftext|>", words(1, 300), "a" * 3000, "\x00 x  y"):
-        assert encode(text) == other.encode(text, add_special_tokens=False).ids
+def test_ids_are_those_of_the_json_file():
+    plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encode = packing.Encoder()
+    for text in ("", "It's  two\n\n spaces \t", "naïve 日本語 🙂 <|endoftext|>", words(1, 300), "a" * 3000, "\x00 x  y",
+                 "a" + " " * 2_000_000 + "b", "\n" * 1_000_000, "x" + "\n " * 60_000):
+        assert list(encode(text)) == plain.encode(text, add_special_tokens=False).ids
 
 
 def test_mix_meets_targets_and_repeats(spark, odd, none):
