@@ -64,8 +64,9 @@ def _with_originals(pages: DataFrame) -> DataFrame:
     known = staged(pages.select("page_id", "digest", "bytes"), "payloads")
     shared = known.where(F.col("bytes") >= LEAST_SHARED_BYTES).groupBy("digest").agg(
         F.max("page_id").alias("original"), F.min("page_id").alias("least")).where("least < original")
-    copies = known.join(shared.drop("least"), "digest").where("page_id < original") \
-        .select("page_id", "digest", "original").distinct()
+    # Written, so that its size is known before the pages would be shuffled for it.
+    copies = staged(known.join(shared.drop("least"), "digest").where("page_id < original")
+                    .select("page_id", "digest", "original").distinct(), "copies")
     return pages.join(copies, ["page_id", "digest"], "left")
 
 
