@@ -8,39 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyedflow.llm.staging import staged
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """Give every linked id the smallest id it can reach.
-
-    ``links`` has two bigint columns ``a`` and ``b``, in any order and with
-    repeats. Returns ``id, component`` for every id in a link between two
-    different ids; an empty input gives an empty result.
-
-    Alternates two steps until nothing changes: every id points its larger
-    neighbours at its smallest one, then its smaller neighbours. Both use only
-    minimum aggregates and joins, so an id with many links is never gathered.
-    """
-    edges = staged(
-        links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(),
-        "components",
-    )
-    seen = None
-    while True:
-        state = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()
-        if state == seen or state[0] == 0:
-            return edges.select(F.col("u").alias("id"), F.col("v").alias("component")).unionByName(
-                edges.select(F.col("v").alias("id"), F.col("v").alias("component")).distinct()
-            )
-        seen = state
-        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        lowest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-        large = both.where("v > u").join(lowest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        lowest = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = large.join(lowest, "u").select(
-            F.when(F.col("v") == F.col("m"), F.col("u")).otherwise(F.col("v")).alias("u"), F.col("m").alias("v")
-        )
-        edges = staged(small.unionByName(lowest.select("u", F.col("m").alias("v"))).distinct(), "components")
+from keyedflow.operators.components import linked_groups as connected_components
 
 
 def bucket_spokes(members: DataFrame) -> DataFrame:

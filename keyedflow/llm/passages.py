@@ -23,6 +23,8 @@ ROWS_PER_BAND = 2
 REACH = 6
 # Words that the repeated pieces of a passage have together.
 LEAST_WORDS = 20
+# A piece with fewer words of its own is looked at together with the text around it, this many words further each time.
+STRIDE = 3
 # Size of the bitmap that spares pieces without a partner a shuffle.
 FILTER_BITS = 27
 
@@ -81,6 +83,24 @@ def band_hashes(shingles: np.ndarray, starts: np.ndarray, lengths: np.ndarray, b
     return buckets.view(np.int64)
 
 
+def surroundings(shingles: np.ndarray, start: int, length: int, least_words: int) -> np.ndarray:
+    """Hashes of the stretches of ``least_words`` words that hold a whole piece, at every third word.
+
+    They start at the same words of the piece in any text. None is needed for
+    a piece that is long enough itself.
+    """
+    last = len(shingles) - least_words + SHINGLE_WORDS - 1
+    firsts = np.arange(start, start + length - least_words - 1, -STRIDE)
+    firsts = firsts[(firsts >= 0) & (firsts <= last)]
+    if length >= least_words or not len(firsts):
+        return np.zeros(0, np.int64)
+    # Shingles side by side cover the stretch; the last one may overlap.
+    mixed = np.full(len(firsts), least_words, np.uint64)
+    for place in [*range(0, least_words - SHINGLE_WORDS, SHINGLE_WORDS), least_words - SHINGLE_WORDS]:
+        mixed = _mix(mixed * np.uint64(0xC2B2AE3D27D4EB4F) + shingles[firsts + place])
+    return mixed.view(np.int64)
+
+
 def band_rows(docs: DataFrame, bands: int) -> DataFrame:
     """Return ``bucket, doc_id`` for every band of every piece."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,13 +119,13 @@ def band_rows(docs: DataFrame, bands: int) -> DataFrame:
     return docs.mapInArrow(run, T.StructType([T.StructField("bucket", T.LongType()), docs.schema["doc_id"]]))
 
 
-def shared_pieces(docs: DataFrame, wanted: np.ndarray, bands: int) -> DataFrame:
-    """Return the pieces with a bucket in the bitmap ``wanted``, with all buckets and shingles."""
+def shared_pieces(docs: DataFrame, wanted: np.ndarray, bands: int, least_words: int) -> DataFrame:
+    """Return the pieces with a bucket in the bitmap ``wanted``, with all buckets, shingles and surroundings."""
     bits = np.uint64(len(wanted) * 64 - 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, firsts, sizes, buckets, contents, texts = [], [], [], [], [], []
+            rows, firsts, sizes, buckets, contents, texts, around = [], [], [], [], [], [], []
             for row, text in enumerate(batch.column(1).to_pylist()):
                 starts, lengths, shingles = cut_pieces(text)
                 if not len(starts):
@@ -121,16 +141,18 @@ def shared_pieces(docs: DataFrame, wanted: np.ndarray, bands: int) -> DataFrame:
                     buckets.append(found[i])
                     contents.append(xxh3_64_intdigest(own.tobytes()))
                     texts.append(own)
+                    around.append(surroundings(shingles, starts[i], lengths[i], least_words))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(firsts, pa.int64()),
                  pa.array(sizes, pa.int64()), pa.array(np.array(contents, np.uint64).view(np.int64)),
-                 pa.array(buckets, pa.list_(pa.int64())), pa.array(texts, pa.list_(pa.int64()))],
-                ["doc_id", "first_word", "n_words", "content", "buckets", "shingles"])
+                 pa.array(buckets, pa.list_(pa.int64())), pa.array(texts, pa.list_(pa.int64())),
+                 pa.array(around, pa.list_(pa.int64()))],
+                ["doc_id", "first_word", "n_words", "content", "buckets", "shingles", "around"])
 
     return docs.mapInArrow(run, T.StructType([
         docs.schema["doc_id"], T.StructField("first_word", T.LongType()), T.StructField("n_words", T.LongType()),
         T.StructField("content", T.LongType()), T.StructField("buckets", T.ArrayType(T.LongType())),
-        T.StructField("shingles", T.ArrayType(T.LongType()))]))
+        T.StructField("shingles", T.ArrayType(T.LongType())), T.StructField("around", T.ArrayType(T.LongType()))]))
 
 
 def close_pairs(sets: DataFrame, least_jaccard: float) -> DataFrame:
@@ -171,7 +193,9 @@ def repeated_passages(docs: DataFrame, least_jaccard: float = LEAST_JACCARD, lea
     cluster. Returns one row per repeated piece: ``doc_id, first_word,
     n_words, cluster, keep``, where words are counted from 0 and ``keep`` is
     true for the first piece of a cluster. Adjoining repeated pieces count as
-    one passage; those with under ``least_words`` words are left out.
+    one passage. One with under ``least_words`` words is left out unless the
+    text around it is also shared, to at least that length: the pieces at the
+    ends of a passage hold other words in each text and never match.
 
     Null texts, null ids and texts under five words have no pieces. Rows that
     repeat a doc_id count as one document and repeat its pieces.
@@ -186,7 +210,7 @@ def repeated_passages(docs: DataFrame, least_jaccard: float = LEAST_JACCARD, lea
         "shiftleft", F.lit(1).cast("bigint"), place.bitwiseAND(F.lit(63)).cast("int"))).alias("bits")).toArrow()
     wanted = np.zeros(1 << FILTER_BITS - 6, np.int64)
     wanted[words["word"].to_numpy()] = words["bits"].to_numpy()
-    pieces = staged(shared_pieces(texts, wanted.view(np.uint64), bands), "pieces")
+    pieces = staged(shared_pieces(texts, wanted.view(np.uint64), bands, least_words), "pieces")
 
     # Equal pieces are one member, so buckets hold different texts only.
     spokes = bucket_spokes(pieces.select(F.explode("buckets").alias("bucket"), F.col("content").alias("id")))
@@ -216,5 +240,11 @@ def repeated_passages(docs: DataFrame, least_jaccard: float = LEAST_JACCARD, lea
     apart = F.col("first_word") > F.max(F.col("first_word") + F.col("n_words")).over(
         order.rowsBetween(Window.unboundedPreceding, -1))
     run = repeated.withColumn("apart", apart.cast("int")).withColumn("run", F.coalesce(F.sum("apart").over(order), F.lit(0)))
-    return run.withColumn("together", F.sum("n_words").over(Window.partitionBy("doc_id", "run"))) \
-        .where(F.col("together") >= least_words).select("doc_id", "first_word", "n_words", "cluster", "keep")
+    summed = staged(run.withColumn("together", F.sum("n_words").over(Window.partitionBy("doc_id", "run"))), "runs")
+    # What is too short by itself counts if the words around it are the same in another document, too.
+    stretches = summed.select("doc_id", "first_word", "together", F.explode("around").alias("stretch"))
+    wider = stretches.groupBy("stretch").agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi")).where("lo < hi").select("stretch")
+    held = stretches.where(F.col("together") < least_words).join(wider.hint("shuffle_hash"), "stretch", "left_semi").select("doc_id", "first_word").distinct()
+    return summed.where(F.col("together") >= least_words).unionByName(
+        summed.where(F.col("together") < least_words).join(held, ["doc_id", "first_word"], "left_semi")) \
+        .select("doc_id", "first_word", "n_words", "cluster", "keep")
