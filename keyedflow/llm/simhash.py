@@ -89,7 +89,8 @@ def near_pairs(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         points = points.distinct()
     left = points.select("cell", F.col("id").alias("a"), F.col("fingerprint").alias("x"))
     right = points.select("cell", F.col("id").alias("b"), F.col("fingerprint").alias("y"))
-    return left.join(right, "cell").where("x < y").where(F.bit_count(F.expr("x ^ y")) <= max_bits) \
+    # Spark takes the cells for as small as the fingerprints, and would broadcast them through the driver.
+    return left.join(right.hint("merge"), "cell").where("x < y").where(F.bit_count(F.expr("x ^ y")) <= max_bits) \
         .select("a", "b").distinct()
 
 

@@ -130,6 +130,13 @@ def test_near_fingerprints_against_brute_force(spark, bits):
     assert {(max(r), min(r)) for r in got} == want and len(got) == len(want)
 
 
+def test_near_fingerprints_are_not_broadcast(spark, tmp_path, capsys):
+    spark.range(1000).select("id", F.xxhash64("id").alias("fingerprint")).write.parquet(f"{tmp_path}/prints")
+    simhash.near_pairs(spark.read.parquet(f"{tmp_path}/prints")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_near_copies_of_odd_texts(odd, none):
     got = {r.doc_id: r.component_id for r in simhash.near_copies(odd).collect()}
     assert got == {1: 1, 2: 1, 3: 1, 4: 4, 5: 5, 6: 6}
