@@ -181,9 +181,11 @@ def reading_outliers(spark: SparkSession, data_dir: str, times: int = 10, least_
     medians = exact_middles(rows, "key", "value").where(F.col("count") >= least_lines) \
         .select("key", F.col("middle").cast("bigint").alias("median"))
     distance = F.abs(F.col("value").cast("decimal(20,0)") - F.col("median").cast("decimal(20,0)"))
-    apart = rows.join(medians, "key").withColumn("distance", distance)
+    # Only a join that hashes the keys' figures leaves a frequent key's readings unsorted. Its distances are written,
+    # so that counting them starts from any number of tasks and not from the key's one.
+    apart = stored(rows.join(medians.hint("shuffle_hash"), "key").withColumn("distance", distance), "distances")
     spreads = exact_middles(apart, "key", "distance").select("key", F.col("middle").alias("spread"))
-    return apart.join(spreads, "key").where(F.col("distance") > F.col("spread") * times) \
+    return apart.join(spreads.hint("shuffle_hash"), "key").where(F.col("distance") > F.col("spread") * times) \
         .select("line_id", "key", "value", "median")
 
 

@@ -8,7 +8,7 @@ import random
 from pyspark.sql import functions as F
 
 from keyedflow.operators.middles import exact_middles
-from keyedflow.plans import order_table, streams
+from keyedflow.plans import order_table, readings, streams
 from keyedflow.streaming.changes import latest_of, read_changes, write_changes
 
 T0 = dt.datetime(2026, 3, 1)
@@ -108,3 +108,8 @@ def test_a_merge_writes_the_lines_of_its_own_files_only(spark, scratch):
         order_table.merge_orders(items.where(F.col("line_id") == merge), items.limit(0), scratch, merge)
     assert [spark.read.parquet(f"{scratch}/lines/merge={merge}").count() for merge in range(3)] == [1, 1, 1]
     assert [r.item_versions for r in order_table.current_orders(spark, scratch, 2).collect()] == [3]
+
+
+def test_outliers_leave_the_readings_of_a_frequent_key_unsorted(spark, sf001, capsys):
+    readings.reading_outliers(spark, sf001).explain()
+    assert "ShuffledHashJoin" in capsys.readouterr().out
