@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from keyedflow.llm import languages, lines, mixing, packing, simhash
 from keyedflow.llm.staging import staged
@@ -26,15 +25,9 @@ def _apart(docs: DataFrame, *columns: Column) -> DataFrame:
 def _keyed(docs: DataFrame) -> DataFrame:
     """As ``_apart``, with a ``doc_id`` of each row's own; the given one may be null or repeated.
 
-    Written, so that the ids stay the same.
+    Written, so that the ids stay the same; packed tightly, as each stage's copy of all texts stays until the end.
     """
-    return staged(_apart(docs, F.monotonically_increasing_id().alias("doc_id")), "keyed")
-
-
-def _told_apart(docs: DataFrame) -> bool:
-    """Whether each row has a ``doc_id`` of its own, which no other row has."""
-    return docs.schema["doc_id"].dataType == T.LongType() and \
-        docs.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty()
+    return staged(_apart(docs, F.monotonically_increasing_id().alias("doc_id")), "keyed", "zstd")
 
 
 def _together(rows: DataFrame, columns: list[str]) -> DataFrame:
@@ -62,11 +55,8 @@ def keep_first_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of every group of near-copies: the one with the smallest id, a null id last.
-
-    Documents with good ids are read twice, which saves the disk a copy of all texts.
-    """
-    rows = _apart(docs, F.col("doc_id")) if _told_apart(docs) else _keyed(docs)
+    """Keep one document of every group of near-copies: the one with the smallest id, a null id last."""
+    rows = _keyed(docs)
     groups = simhash.near_copies(rows.select("doc_id", "text")).select("doc_id", "component_id")
     first = rows.select("doc_id", F.col("row.doc_id").alias("given")).join(groups, "doc_id").groupBy("component_id").agg(
         F.min(F.struct(F.col("given").isNull(), "given", "doc_id")).alias("first")).select("first.doc_id")
