@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import itertools
 import random
 from collections import defaultdict
@@ -49,6 +50,19 @@ def test_running_aggregates_match_a_sequential_model(spark, rows, span, seed):
             for r in got} == want
 
 
+def test_long_running_texts_are_whole_in_every_share(spark):
+    pieces = [None if i % 50 == 0 else chr(97 + i % 26) * 900 for i in range(400)]
+    rows = [(i, key, piece) for i, piece in enumerate(pieces) for key in (None, 7)] + [(0, 1, "a"), (1, 1, None), (0, 2, None)]
+    got = ordered.running_aggregates(spark.createDataFrame(rows, "seq long, key long, piece string"), ["key"], ["seq"],
+                                     F.expr("seq div 60"), {"text": ("concat", "piece")})
+    sofar, want = defaultdict(list), {}
+    for seq, key, piece in rows:
+        sofar[key] += [] if piece is None else [piece]
+        want[seq, key] = hashlib.sha256(" and ".join(sofar[key]).encode()).hexdigest()
+    assert len(" and ".join(sofar[7])) > ordered.TEXT_STEP * ordered.TEXT_SHARES
+    assert {(r.seq, r.key): r.hash for r in got.select("seq", "key", F.sha2("text", 256).alias("hash")).collect()} == want
+
+
 @settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(rows=rows_strategy, span=st.integers(1, 9))
 def test_global_positions_and_count_windows(spark, rows, span):

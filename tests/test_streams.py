@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from keyedflow.operators.keyed import new_maximum_step
 from keyedflow.plans import keywords, messages, orders, readings, streams, text
@@ -59,6 +61,22 @@ def test_keyed_reading_streams_resume_and_equal_batch(spark, scratch, kind):
     assert {"", "7,", "abc", " 2,1", "2,1 ", "2,12.5"} <= quarantined
 
 
+def test_running_text_stream_lands_each_value_once(spark, scratch):
+    # Made-up readings of one key, whose texts have 45 million characters together.
+    values = [i * 7919 % 100_003 for i in range(3000)]
+    lines = [(i, T0, f"7,{value}") for i, value in enumerate(values)]
+    incoming, folder = f"{scratch}/incoming", f"{scratch}/job"
+    _write(spark, lines[:1000], LINES, incoming)
+    streams.keyed_readings_stream(spark, line_stream(spark, incoming), "running_text", folder)
+    _write(spark, lines[1000:], LINES, incoming)
+    texts = streams.keyed_readings_stream(spark, line_stream(spark, incoming), "running_text", folder)
+    got = dict(texts.select("line_id", F.sha2("text", 256)).collect())
+    assert got == {i: hashlib.sha256(f"have :{' and '.join(map(str, values[:i + 1]))}".encode()).hexdigest()
+                   for i in range(3000)}
+    written = sum(os.path.getsize(os.path.join(at, name)) for at, _, names in os.walk(folder) for name in names)
+    assert written < 100 * len(values)
+
+
 def test_running_sum_stream_fails_on_overflow(spark, scratch):
     rows = [(1, T0, "1,9223372036854775807"), (2, T0, "1,1")]
     _write(spark, rows, LINES, f"{scratch}/incoming")
