op8_substring_dedup: cut many texts at once and hash each word once

Symptom: finding shared passages spent most of its time in Python, and the pass that keeps the shared pieces took twice as long as the one before it.
Evidence: that pass made some forty small numpy calls for every piece of text; over 0.51 GB the two text passes took 254 and 115 task seconds, and the query 993 CPU seconds a GB (Python 642).
Fix: texts are cut, hashed and compared about 1 MB at a time with the same formulas, and each different word in that part is hashed once instead of at every place.
Effect: at 0.6 GB of input CPU 1137 -> 715 s, shuffle 3.43 -> 3.43 GB, spill 0.00 -> 0.00 GB, read 2.79 -> 2.79 GB, longest task 34 -> 14 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 9413 -> 5939 s, shuffle 59.35 -> 59.40 GB, spill 9.93 -> 11.34 GB, read 37.53 -> 37.53 GB, longest task 115 -> 43 s, peak JVM execution memory of a task 1040 -> 772 MB; with hot keys, at 0.6 GB of input CPU 578 -> 514 s, shuffle 0.84 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.83 GB, longest task 15 -> 6 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,6 +27,8 @@ REACH = 6
 LEAST_WORDS = 20
 # A piece with fewer words of its own is looked at together with the text around it, this many words further each time.
 STRIDE = 3
+# Text that is cut at once; a longer text is cut by itself or with what fits in beside it.
+PART_BYTES = 1 << 20
 # Size of the bitmap that spares pieces without a partner a shuffle.
 FILTER_BITS = 27
 
@@ -39,114 +43,154 @@ def _mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-def cut_pieces(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Cut a text into short paragraphs where its own words say so.
+class Pieces(NamedTuple):
+    """Pieces of several texts, whose words stand in one row with a gap after each text."""
 
-    Returns the first word of each piece, its number of words and the hash of
-    the five-word shingle at every word. A passage gets the same cuts, but for
-    its ends, in whatever text it stands. Letters A-Z count as lower case.
+    texts: np.ndarray  # number of the text that holds each piece
+    starts: np.ndarray  # place of the first word
+    lengths: np.ndarray  # words
+    text_starts: np.ndarray
+    text_ends: np.ndarray
+    shingles: np.ndarray  # hash of the five words from each place on
+
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of all texts, one text after the other, and how many each text has.
+
+    Letters A-Z count as lower case. Blank texts have one empty word. Each
+    different word is hashed once.
+    """
+    lower = pc.ascii_lower(pc.ascii_trim_whitespace(texts.cast(pa.binary()).view(pa.string())))
+    words = pc.ascii_split_whitespace(lower)
+    coded = words.flatten().dictionary_encode()
+    hashes = np.fromiter(map(xxh3_64_intdigest, coded.dictionary.view(pa.binary()).to_numpy(zero_copy_only=False)), np.uint64)
+    return hashes[coded.indices.to_numpy()], words.value_lengths().to_numpy().astype(np.int64)
+
+
+def cut_pieces(texts: pa.Array) -> Pieces:
+    """Cut texts into short paragraphs where their own words say so.
+
+    A passage gets the same cuts, but for its ends, in whatever text it stands.
     """
-    words = np.fromiter(map(xxh3_64_intdigest, text.lower().split()), np.uint64)
-    if len(words) < SHINGLE_WORDS:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), words
+    hashes, counts = word_hashes(texts)
+    # Gaps keep a text's words out of the reach of the next one's.
+    ends = np.cumsum(counts + REACH)
+    filled = np.zeros(ends[-1] + REACH, bool)
+    filled[np.arange(len(hashes)) + np.repeat(np.arange(1, len(counts) + 1) * REACH, counts)] = True
+    words = np.zeros(len(filled), np.uint64)
+    words[filled] = hashes
     factor = np.uint64(0x9E3779B97F4A7C15)
     shingles = words[:len(words) - SHINGLE_WORDS + 1]
     for i in range(1, SHINGLE_WORDS):
         shingles = shingles * factor + words[i:len(words) - SHINGLE_WORDS + 1 + i]
-    edge = np.full(REACH, np.iinfo(np.uint64).max, np.uint64)
-    pairs = np.concatenate([edge, _mix(words[:-1] * factor + words[1:]), edge])
+    pairs = np.where(filled[:-1] & filled[1:], _mix(words[:-1] * factor + words[1:]), np.iinfo(np.uint64).max)
     # Lowest of REACH neighbours from each place on, by doubling.
     near = np.minimum(pairs[:-1], pairs[1:])
     near = np.minimum(np.minimum(near[:-4], near[2:-2]), near[4:])
     middle = pairs[REACH:-REACH]
-    lowest = (middle < near[:len(middle)]) & (middle <= near[REACH + 1:])
-    starts = np.concatenate([[0], np.flatnonzero(lowest[1:]) + 1])
-    lengths = np.diff(np.append(starts, len(words)))
+    cuts = np.zeros(len(words), bool)
+    cuts[REACH:REACH + len(middle)] = (middle < near[:len(middle)]) & (middle <= near[REACH + 1:])
+    cuts[ends - counts] = True
+    starts = np.flatnonzero(cuts)
+    inside = np.searchsorted(ends, starts, "right")
+    lengths = np.minimum(np.append(starts[1:], len(words)), ends[inside]) - starts
     long = lengths >= SHINGLE_WORDS
-    return starts[long], lengths[long], _mix(shingles)
+    inside = inside[long]
+    return Pieces(inside, starts[long], lengths[long], (ends - counts)[inside], ends[inside], _mix(shingles))
 
 
 def band_hashes(shingles: np.ndarray, starts: np.ndarray, lengths: np.ndarray, bands: int) -> np.ndarray:
     """MinHash bucket of every piece in each band."""
     # Shingles that reach into the next piece count for none.
     inside = np.column_stack([starts, starts + lengths - SHINGLE_WORDS + 1]).ravel()
-    last = inside[-1] == len(shingles)
     buckets = np.empty((len(starts), bands), np.uint64)
     for band in range(bands):
         mixed = np.full(len(starts), band + 1, np.uint64)
         for row in range(ROWS_PER_BAND):
             # Shingles are mixed already, so an odd factor is enough to order them anew.
             factor = np.uint64(0x9E3779B97F4A7C15 * (2 * (band * ROWS_PER_BAND + row) + 1) % (1 << 64))
-            lowest = np.minimum.reduceat(shingles * factor, inside[:-1] if last else inside)[::2]
+            lowest = np.minimum.reduceat(shingles * factor, inside)[::2]
             mixed = _mix(mixed * np.uint64(0xC2B2AE3D27D4EB4F) + lowest)
         buckets[:, band] = mixed
     return buckets.view(np.int64)
 
 
-def surroundings(shingles: np.ndarray, start: int, length: int, least_words: int) -> np.ndarray:
+def shingle_sets(pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
+    """The different shingles of every piece in ascending order, one piece after the other, and how many each has."""
+    sizes = pieces.lengths - SHINGLE_WORDS + 1
+    piece = np.repeat(np.arange(len(sizes)), sizes)
+    place = np.arange(len(piece)) + np.repeat(pieces.starts - np.cumsum(sizes) + sizes, sizes)
+    values = pieces.shingles.view(np.int64)[place]
+    order = np.lexsort((values, piece))
+    values = values[order]
+    new = np.append(True, (values[1:] != values[:-1]) | (piece[1:] != piece[:-1]))[:len(values)]
+    return values[new], np.bincount(piece[new], minlength=len(sizes))
+
+
+def surroundings(pieces: Pieces, least_words: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the stretches of ``least_words`` words that hold a whole piece, at every third word.
 
     They start at the same words of the piece in any text. None is needed for
-    a piece that is long enough itself.
+    a piece that is long enough itself. Returns the hashes, one piece after
+    the other, and how many each has.
     """
-    last = len(shingles) - least_words + SHINGLE_WORDS - 1
-    firsts = np.arange(start, start + length - least_words - 1, -STRIDE)
-    firsts = firsts[(firsts >= 0) & (firsts <= last)]
-    if length >= least_words or not len(firsts):
-        return np.zeros(0, np.int64)
+    back = np.arange(0, least_words + 1 - SHINGLE_WORDS, STRIDE)
+    firsts = pieces.starts[:, None] - back
+    wanted = (back <= least_words - pieces.lengths[:, None]) & (pieces.lengths < least_words)[:, None] \
+        & (firsts >= pieces.text_starts[:, None]) & (firsts + least_words <= pieces.text_ends[:, None])
+    firsts = firsts[wanted]
     # Shingles side by side cover the stretch; the last one may overlap.
     mixed = np.full(len(firsts), least_words, np.uint64)
     for place in [*range(0, least_words - SHINGLE_WORDS, SHINGLE_WORDS), least_words - SHINGLE_WORDS]:
-        mixed = _mix(mixed * np.uint64(0xC2B2AE3D27D4EB4F) + shingles[firsts + place])
-    return mixed.view(np.int64)
+        mixed = _mix(mixed * np.uint64(0xC2B2AE3D27D4EB4F) + pieces.shingles[firsts + place])
+    return mixed.view(np.int64), wanted.sum(axis=1)
+
+
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches into parts whose texts after the first have under PART_BYTES together."""
+    for batch in batches:
+        part = np.cumsum(pc.binary_length(batch.column(1)).to_numpy().astype(np.int64)) // PART_BYTES
+        limits = [0, *(np.flatnonzero(np.diff(part)) + 1), len(part)]
+        for start, end in zip(limits, limits[1:]):
+            if end > start:
+                yield batch.slice(start, end - start)
 
 
 def band_rows(docs: DataFrame, bands: int) -> DataFrame:
     """Return ``bucket, doc_id`` for every band of every piece."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found, rows = [np.zeros(0, np.int64)], []
-            for row, text in enumerate(batch.column(1).to_pylist()):
-                starts, lengths, shingles = cut_pieces(text)
-                if len(starts):
-                    found.append(np.unique(band_hashes(shingles, starts, lengths, bands)))
-                    rows.append(np.full(len(found[-1]), row))
-            buckets = np.concatenate(found)
-            rows = np.concatenate(rows) if rows else np.zeros(0, np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(buckets), batch.column(0).take(pa.array(rows))],
-                                             ["bucket", "doc_id"])
+        for batch in _parts(batches):
+            pieces = cut_pieces(batch.column(1))
+            buckets = band_hashes(pieces.shingles, pieces.starts, pieces.lengths, bands)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(buckets.ravel()), batch.column(0).take(pa.array(np.repeat(pieces.texts, bands)))], ["bucket", "doc_id"])
 
     return docs.mapInArrow(run, T.StructType([T.StructField("bucket", T.LongType()), docs.schema["doc_id"]]))
 
 
+def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(values))
+
+
 def shared_pieces(docs: DataFrame, wanted: np.ndarray, bands: int, least_words: int) -> DataFrame:
     """Return the pieces with a bucket in the bitmap ``wanted``, with all buckets, shingles and surroundings."""
     bits = np.uint64(len(wanted) * 64 - 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, firsts, sizes, buckets, contents, texts, around = [], [], [], [], [], [], []
-            for row, text in enumerate(batch.column(1).to_pylist()):
-                starts, lengths, shingles = cut_pieces(text)
-                if not len(starts):
-                    continue
-                found = band_hashes(shingles, starts, lengths, bands)
-                place = found.view(np.uint64) & bits
-                hit = (wanted[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63)) & np.uint64(1)).any(axis=1)
-                for i in np.flatnonzero(hit):
-                    own = np.unique(shingles[starts[i]:starts[i] + lengths[i] - SHINGLE_WORDS + 1].view(np.int64))
-                    rows.append(row)
-                    firsts.append(starts[i])
-                    sizes.append(lengths[i])
-                    buckets.append(found[i])
-                    contents.append(xxh3_64_intdigest(own.tobytes()))
-                    texts.append(own)
-                    around.append(surroundings(shingles, starts[i], lengths[i], least_words))
+        for batch in _parts(batches):
+            pieces = cut_pieces(batch.column(1))
+            buckets = band_hashes(pieces.shingles, pieces.starts, pieces.lengths, bands)
+            place = buckets.view(np.uint64) & bits
+            hit = (wanted[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63)) & np.uint64(1)).any(axis=1)
+            pieces = Pieces(*(column[hit] for column in pieces[:-1]), pieces.shingles)
+            own, sizes = shingle_sets(pieces)
+            ends = np.cumsum(sizes)
+            contents = np.fromiter((xxh3_64_intdigest(own[start:end]) for start, end in zip(ends - sizes, ends)), np.uint64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(firsts, pa.int64()),
-                 pa.array(sizes, pa.int64()), pa.array(np.array(contents, np.uint64).view(np.int64)),
-                 pa.array(buckets, pa.list_(pa.int64())), pa.array(texts, pa.list_(pa.int64())),
-                 pa.array(around, pa.list_(pa.int64()))],
+                [batch.column(0).take(pa.array(pieces.texts)), pa.array(pieces.starts - pieces.text_starts),
+                 pa.array(pieces.lengths), pa.array(contents.view(np.int64)),
+                 _lists(buckets[hit].ravel(), np.full(len(sizes), bands)), _lists(own, sizes),
+                 _lists(*surroundings(pieces, least_words))],
                 ["doc_id", "first_word", "n_words", "content", "buckets", "shingles", "around"])
 
     return docs.mapInArrow(run, T.StructType([
